@@ -22,8 +22,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contigflow.functions.sqltext import nt as _nt
 from contigflow.functions.tokens import null_if_token
-from contigflow.operators.manifest import stage_filter, stage_paths
+from contigflow.operators.manifest import STAGE_PATHS_SQL, stage_filter, stage_paths
 from contigflow.sources.store import KINDS_WITH_OVERFLOW, FileStore
 
 COVERAGE_COLUMNS = (
@@ -326,3 +327,110 @@ def custom_stage(spark: SparkSession, manifest: DataFrame, spec: StageSpec) -> D
     )
     rows = spec.reader(spark, entries.select("path").distinct())
     return entries.join(rows, entries["path"] == rows["source_file"], "inner").drop("path")
+
+
+# ------------------------------------------------------------ reference SQL
+# The loaders stated as SQL common table expressions over the raw tables:
+# `au` is the audited path table, then one CTE per loader. Queries append
+# their own CTEs after these.
+
+_BASE = "regexp_extract(sp.path, '[^/]*$')"
+
+LOADER_CTES_SQL = f"""
+WITH sp AS ({STAGE_PATHS_SQL}),
+bad AS (
+  SELECT DISTINCT 'coverage' AS kind, source_file AS path FROM coverage WHERE overflow IS NOT NULL
+  UNION SELECT DISTINCT 'summary', source_file FROM bin_summaries WHERE overflow IS NOT NULL
+),
+au AS (
+  SELECT sp.*, CASE
+      WHEN sp.path IS NULL OR starts_with({_BASE}, '_') OR starts_with({_BASE}, '.') THEN 'error'
+      WHEN fl.path IS NULL THEN 'missing'
+      WHEN fl.length = 0 THEN 'empty'
+      WHEN bad.path IS NOT NULL THEN 'error'
+      ELSE 'ok' END AS status
+  FROM sp LEFT JOIN file_listing fl ON fl.path = sp.path
+  LEFT JOIN bad ON bad.kind = sp.kind AND bad.path = sp.path
+),
+c2b AS (
+  SELECT au.line_no AS entry_line, c.line_no, {_nt('c.contig')} AS contig, {_nt('c.bin')} AS bin
+  FROM au JOIN contig_bins c ON c.source_file = au.path
+  WHERE au.kind = 'contig2bin' AND au.status = 'ok'
+),
+summ AS (
+  SELECT au.line_no AS entry_line, s.line_no, {_nt('s.bin')} AS bin, {_nt('s.bin_set')} AS bin_set,
+         {_nt('s.size')} AS size, {_nt('s.contigs')} AS contigs, {_nt('s.N50')} AS N50,
+         {_nt('s.bin_score')} AS bin_score, {_nt('s.SCG_completeness')} AS SCG_completeness,
+         {_nt('s.SCG_redundancy')} AS SCG_redundancy
+  FROM au JOIN bin_summaries s ON s.source_file = au.path
+  WHERE au.kind = 'summary' AND au.status = 'ok'
+),
+binning AS (
+  SELECT coalesce(c.entry_line, s.entry_line) AS entry_line, c.line_no AS contig_line,
+         s.line_no AS summary_line, c.contig, coalesce(c.bin, s.bin) AS bin, s.bin_score
+  FROM c2b c FULL OUTER JOIN summ s ON c.entry_line = s.entry_line AND c.bin IS NOT DISTINCT FROM s.bin
+),
+covs AS (
+  SELECT au.line_no AS entry_line, v.source_file, v.line_no,
+         {_nt('v.sample_id')} AS sample_id, {_nt('v.rname')} AS rname, {_nt('v.startpos')} AS startpos,
+         {_nt('v.endpos')} AS endpos, {_nt('v.numreads')} AS numreads, {_nt('v.covbases')} AS covbases,
+         {_nt('v.coverage')} AS coverage, {_nt('v.meandepth')} AS meandepth,
+         {_nt('v.meanbaseq')} AS meanbaseq, {_nt('v.meanmapq')} AS meanmapq
+  FROM au JOIN coverage v ON v.source_file = au.path
+  WHERE au.kind = 'coverage' AND au.status = 'ok'
+),
+gt AS (
+  SELECT au.line_no AS entry_line, g.source_file, g.line_no, {_nt('g.user_genome')} AS user_genome,
+         {_nt('g.classification')} AS classification,
+         {_nt('g.closest_genome_reference')} AS closest_genome_reference,
+         {_nt('g.closest_genome_ani')} AS closest_genome_ani,
+         {_nt('g.classification_method')} AS classification_method, {_nt('g.warnings')} AS warnings
+  FROM au JOIN gtdb_summaries g ON g.source_file = au.path
+  WHERE au.kind = 'gtdb' AND au.status = 'ok'
+)
+"""
+
+FILE_AUDIT_SQL = LOADER_CTES_SQL + """,
+counts AS (
+  SELECT 'coverage' AS kind, source_file, count(*) AS n FROM coverage GROUP BY source_file
+  UNION ALL SELECT 'contig2bin', source_file, count(*) FROM contig_bins GROUP BY source_file
+  UNION ALL SELECT 'summary', source_file, count(*) FROM bin_summaries GROUP BY source_file
+  UNION ALL SELECT 'gtdb', source_file, count(*) FROM gtdb_summaries GROUP BY source_file
+)
+SELECT au.line_no, au.kind, au.path, au.status,
+       CAST(CASE WHEN au.status = 'ok' THEN coalesce(counts.n, 0) ELSE 0 END AS BIGINT) AS data_rows
+FROM au LEFT JOIN counts ON counts.kind = au.kind AND counts.source_file = au.path
+"""
+
+STAGE_SCAN_SQL = LOADER_CTES_SQL + """,
+lines AS (
+  SELECT 'coverage' AS kind, source_file, line_no FROM coverage
+  UNION ALL SELECT 'contig2bin', source_file, line_no FROM contig_bins
+  UNION ALL SELECT 'summary', source_file, line_no FROM bin_summaries
+  UNION ALL SELECT 'gtdb', source_file, line_no FROM gtdb_summaries
+)
+SELECT au.line_no AS entry_line, au.stage, au.kind, l.source_file, CAST(l.line_no AS BIGINT) AS line_no
+FROM au JOIN lines l ON l.kind = au.kind AND l.source_file = au.path
+WHERE au.status = 'ok'
+"""
+
+CONTIG2BIN_SCAN_SQL = LOADER_CTES_SQL + "SELECT entry_line, line_no, contig, bin FROM c2b"
+
+BIN_SUMMARY_SCAN_SQL = LOADER_CTES_SQL + (
+    "SELECT entry_line, line_no, bin, bin_set, size, contigs, N50, bin_score, "
+    "SCG_completeness, SCG_redundancy FROM summ"
+)
+
+BINNING_TABLE_SQL = LOADER_CTES_SQL + (
+    "SELECT entry_line, contig_line, summary_line, contig, bin, bin_score FROM binning"
+)
+
+COVERAGE_SCAN_SQL = LOADER_CTES_SQL + (
+    "SELECT entry_line, source_file, line_no, sample_id, rname, startpos, endpos, numreads, "
+    "covbases, coverage, meandepth, meanbaseq, meanmapq FROM covs"
+)
+
+GTDB_SCAN_SQL = LOADER_CTES_SQL + (
+    "SELECT entry_line, line_no, user_genome, classification, closest_genome_reference, "
+    "closest_genome_ani, classification_method, warnings FROM gt"
+)

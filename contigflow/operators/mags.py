@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contigflow.functions.numeric import to_bigint, to_double
+from contigflow.functions.sqltext import big, dbl, ranks
 from contigflow.functions.taxonomy import RANK_COLUMNS, lineage_ranks
+from contigflow.operators.loaders import LOADER_CTES_SQL
 
 MAG_COLUMNS = (
     "mag_id",
@@ -325,3 +327,96 @@ def sampled_pooled_abundance(coverage: DataFrame, cmap: DataFrame, fraction: flo
     """
     sampled = coverage.sample(withReplacement=False, fraction=fraction, seed=seed)
     return pooled_abundance(sampled, cmap)
+
+
+# ------------------------------------------------------------ reference SQL
+# The MAG steps stated as SQL after the loader CTEs: join coverage to the map
+# row by row, then aggregate, exactly as the rules read.
+
+
+_RANK_LIST = ", ".join(f'"{r}"' for r in RANK_COLUMNS)
+_MAG_LIST = ", ".join(f'"{c}"' for c in MAG_COLUMNS)
+_COMPLETE = " AND ".join(f'"{c}" IS NOT NULL' for c in MAG_COLUMNS) + (
+    " AND NOT isnan(bin_score) AND NOT isnan(relative_abundance) AND NOT isnan(closest_reference_genome_ani)"
+)
+
+MAG_CTES_SQL = LOADER_CTES_SQL + f""",
+cmap AS (SELECT contig, bin FROM binning WHERE contig IS NOT NULL AND bin IS NOT NULL),
+bc AS (SELECT covs.*, cmap.bin FROM covs JOIN cmap ON covs.rname = cmap.contig),
+clen AS (SELECT bin, rname, max({big('endpos')}) AS endpos FROM bc GROUP BY bin, rname),
+gsize AS (SELECT bin AS mag_id, CAST(coalesce(sum(endpos), 0) AS BIGINT) AS genome_size FROM clen GROUP BY bin),
+preads AS (SELECT bin AS mag_id, coalesce(sum({big('numreads')}), 0) AS reads FROM bc GROUP BY bin),
+pooled AS (
+  SELECT mag_id, CASE WHEN sum(reads) OVER () = 0 THEN NULL
+                      ELSE CAST(reads AS DOUBLE) / sum(reads) OVER () END AS relative_abundance
+  FROM preads
+),
+breads AS (
+  SELECT sample_id, bin AS mag_id, CAST(coalesce(sum({big('numreads')}), 0) AS BIGINT) AS reads_in_bin
+  FROM bc WHERE sample_id IS NOT NULL GROUP BY sample_id, bin
+),
+sreads AS (SELECT sample_id, CAST(sum(reads_in_bin) AS BIGINT) AS reads_total FROM breads GROUP BY sample_id),
+shares AS (
+  SELECT b.sample_id, b.mag_id,
+         CASE WHEN s.reads_total = 0 THEN NULL ELSE CAST(b.reads_in_bin AS DOUBLE) / s.reads_total END AS share
+  FROM breads b JOIN sreads s ON s.sample_id = b.sample_id
+),
+summed AS (SELECT mag_id, coalesce(sum(share), 0.0) AS relative_abundance FROM shares GROUP BY mag_id),
+first_entry AS (SELECT bin, min(entry_line) AS e FROM binning WHERE bin IS NOT NULL GROUP BY bin),
+score AS (
+  SELECT f.bin AS mag_id,
+         {dbl("(SELECT s.bin_score FROM summ s WHERE s.entry_line = f.e AND s.bin = f.bin ORDER BY s.line_no LIMIT 1)")} AS bin_score
+  FROM first_entry f
+),
+ann AS (
+  SELECT entry_line, line_no, user_genome AS mag_id, {ranks('classification')},
+         closest_genome_reference AS closest_reference_genome_id,
+         {dbl('closest_genome_ani')} AS closest_reference_genome_ani
+  FROM gt
+),
+assembled_pooled AS (
+  SELECT g.mag_id, g.genome_size, sc.bin_score, p.relative_abundance, {", ".join("a." + chr(34) + r + chr(34) for r in RANK_COLUMNS)},
+         a.closest_reference_genome_id, a.closest_reference_genome_ani
+  FROM gsize g LEFT JOIN pooled p ON p.mag_id = g.mag_id LEFT JOIN score sc ON sc.mag_id = g.mag_id
+  LEFT JOIN ann a ON a.mag_id = g.mag_id
+),
+assembled_by_sample AS (
+  SELECT g.mag_id, g.genome_size, sc.bin_score, p.relative_abundance, {", ".join("a." + chr(34) + r + chr(34) for r in RANK_COLUMNS)},
+         a.closest_reference_genome_id, a.closest_reference_genome_ani
+  FROM gsize g LEFT JOIN summed p ON p.mag_id = g.mag_id LEFT JOIN score sc ON sc.mag_id = g.mag_id
+  LEFT JOIN ann a ON a.mag_id = g.mag_id
+)
+"""
+
+CONTIG_BIN_MAP_SQL = MAG_CTES_SQL + "SELECT contig, bin FROM cmap"
+BINNED_COVERAGE_SQL = MAG_CTES_SQL + (
+    "SELECT entry_line, source_file, line_no, sample_id, rname, bin, endpos, numreads FROM bc"
+)
+CONTIG_LENGTH_SQL = MAG_CTES_SQL + "SELECT bin, rname, endpos FROM clen"
+GENOME_SIZE_SQL = MAG_CTES_SQL + "SELECT mag_id, genome_size FROM gsize"
+BIN_READS_SQL = MAG_CTES_SQL + "SELECT sample_id, mag_id, reads_in_bin FROM breads"
+SAMPLE_READS_SQL = MAG_CTES_SQL + "SELECT sample_id, reads_total FROM sreads"
+SAMPLE_ABUNDANCE_SQL = MAG_CTES_SQL + "SELECT sample_id, mag_id, share FROM shares"
+SUMMED_ABUNDANCE_SQL = MAG_CTES_SQL + "SELECT mag_id, relative_abundance FROM summed"
+POOLED_ABUNDANCE_SQL = MAG_CTES_SQL + "SELECT mag_id, relative_abundance FROM pooled"
+BIN_SCORE_FIRST_SQL = MAG_CTES_SQL + "SELECT mag_id, bin_score FROM score"
+GTDB_ANNOTATIONS_SQL = MAG_CTES_SQL + (
+    f"SELECT entry_line, line_no, mag_id, {_RANK_LIST}, closest_reference_genome_id, "
+    "closest_reference_genome_ani FROM ann"
+)
+MAG_ASSEMBLE_SQL = MAG_CTES_SQL + f"SELECT {_MAG_LIST} FROM assembled_pooled"
+COMPLETE_MAGS_SQL = MAG_CTES_SQL + f"SELECT {_MAG_LIST} FROM assembled_pooled WHERE {_COMPLETE}"
+MAG_TABLE_SQL = COMPLETE_MAGS_SQL
+MAG_TABLE_BY_SAMPLE_SQL = MAG_CTES_SQL + f"SELECT {_MAG_LIST} FROM assembled_by_sample WHERE {_COMPLETE}"
+REJECTION_REPORT_SQL = MAG_CTES_SQL + (
+    f"SELECT CAST(count(*) AS BIGINT) AS assembled, "
+    f"CAST(count(*) FILTER (WHERE NOT ({_COMPLETE})) AS BIGINT) AS removed FROM assembled_pooled"
+)
+# The run picks per-sample abundance when any loaded coverage row has a sample.
+MAG_TABLE_RUN_SQL = MAG_CTES_SQL + f"""
+SELECT {_MAG_LIST} FROM assembled_by_sample
+WHERE {_COMPLETE} AND EXISTS (SELECT 1 FROM covs WHERE sample_id IS NOT NULL)
+UNION ALL
+SELECT {_MAG_LIST} FROM assembled_pooled
+WHERE {_COMPLETE} AND NOT EXISTS (SELECT 1 FROM covs WHERE sample_id IS NOT NULL)
+"""

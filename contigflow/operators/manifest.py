@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contigflow.functions.sqltext import nt as _nt
 from contigflow.functions.tokens import null_if_token
 
 MANIFEST_COLUMNS = ("line_no", "study_id", "sample_id", "stage", "folder")
@@ -119,3 +120,44 @@ def manifest_check(manifest: DataFrame) -> DataFrame:
     ]
     flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     return m.select("line_no", F.explode(F.array_compact(flags)).alias("problem"))
+
+
+# ------------------------------------------------------------ reference SQL
+# What the manifest steps return, stated as SQL over the raw `manifest` table.
+
+MANIFEST_SCAN_SQL = f"""
+SELECT CAST(line_no AS BIGINT) AS line_no, {_nt('study_id')} AS study_id, {_nt('sample_id')} AS sample_id,
+       {_nt('stage')} AS stage, {_nt('folder')} AS folder
+FROM manifest
+"""
+
+STAGE_FILTER_SQL = f"SELECT * FROM ({MANIFEST_SCAN_SQL}) WHERE stage = 'COVERAGE'"
+
+STAGE_PATHS_SQL = f"""
+SELECT m.line_no, m.stage, k.kind,
+       CASE WHEN m.folder IS NULL OR (k.needs_sample AND m.sample_id IS NULL) THEN NULL
+            ELSE rtrim(m.folder, '/') || '/' || (CASE WHEN k.needs_sample THEN m.sample_id ELSE '' END) || k.suffix
+       END AS path
+FROM ({MANIFEST_SCAN_SQL}) m
+JOIN (VALUES ('BINNING', 'contig2bin', '_DASTool_contig2bin.tsv', true),
+             ('BINNING', 'summary', '_DASTool_summary.tsv', true),
+             ('COVERAGE', 'coverage', '_coverage.tsv', true),
+             ('GTDBTK', 'gtdb', 'gtdbtk.bac120.summary.tsv', false)) k(stage, kind, suffix, needs_sample)
+  ON m.stage = k.stage
+"""
+
+MANIFEST_CHECK_SQL = f"""
+WITH m AS ({MANIFEST_SCAN_SQL}),
+problems AS (
+  SELECT line_no, 'null_stage' AS problem FROM m WHERE stage IS NULL
+  UNION ALL SELECT line_no, 'unknown_stage' FROM m WHERE stage IS NOT NULL AND stage NOT IN ('BINNING', 'COVERAGE', 'GTDBTK')
+  UNION ALL SELECT line_no, 'null_folder' FROM m WHERE folder IS NULL
+  UNION ALL SELECT line_no, 'null_sample' FROM m WHERE sample_id IS NULL AND stage IN ('BINNING', 'COVERAGE')
+  UNION ALL SELECT line_no, 'relative_folder' FROM m WHERE folder IS NOT NULL AND NOT starts_with(folder, '/')
+  UNION ALL SELECT a.line_no, 'repeat' FROM m a WHERE EXISTS (
+    SELECT 1 FROM m b WHERE b.line_no < a.line_no AND b.stage = a.stage
+      AND rtrim(b.folder, '/') = rtrim(a.folder, '/')
+      AND (a.stage NOT IN ('BINNING', 'COVERAGE') OR b.sample_id = a.sample_id))
+)
+SELECT line_no, problem FROM problems
+"""
