@@ -218,3 +218,79 @@ def fetch_duration_quantiles(attempts: DataFrame, accuracy: int = 10000) -> Data
         F.col("_q")[1].cast("double").alias("p95"),
         "attempts",
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The accession steps stated as SQL over accession_lines, file_listing and
+# fetch_attempts.
+
+ACCESSION_WORKLIST_SQL = r"""
+SELECT list_file, line_no, accession FROM (
+  SELECT list_file, CAST(line_no AS BIGINT) AS line_no,
+         regexp_replace(line, '[ \t\r\n\f\v]', '', 'g') AS accession
+  FROM accession_lines
+) WHERE accession <> '' AND NOT starts_with(accession, '#')
+"""
+
+ACCESSION_LIMIT_SQL = ACCESSION_WORKLIST_SQL
+
+READ_LAYOUT_SQL = f"""
+WITH w AS ({ACCESSION_WORKLIST_SQL}),
+f AS (SELECT DISTINCT regexp_extract(path, '/([^/]*)$', 1) AS name FROM file_listing
+      WHERE length > 0 AND contains(path, '/')),
+l AS (
+  SELECT w.*, CASE WHEN m1.name IS NOT NULL AND m2.name IS NOT NULL THEN 'paired'
+                   WHEN s.name IS NOT NULL THEN 'single' ELSE 'none' END AS layout
+  FROM w LEFT JOIN f m1 ON m1.name = w.accession || '_1.fastq'
+         LEFT JOIN f m2 ON m2.name = w.accession || '_2.fastq'
+         LEFT JOIN f s ON s.name = w.accession || '.fastq'
+)
+SELECT list_file, line_no, accession, layout,
+       CASE layout
+         WHEN 'paired' THEN ['output/' || accession || '/' || accession || '_1.fastq.gz',
+                             'output/' || accession || '/' || accession || '_2.fastq.gz']
+         WHEN 'single' THEN ['output/' || accession || '/' || accession || '.fastq.gz']
+         ELSE CAST([] AS VARCHAR[]) END AS targets
+FROM l
+"""
+
+ATTEMPT_LATEST_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY accession, step ORDER BY started_at DESC, attempt_id DESC) AS rn,
+         count(*) OVER (PARTITION BY accession, step) AS attempts,
+         count(*) FILTER (WHERE exit_code <> 0) OVER (PARTITION BY accession, step) AS failures
+  FROM fetch_attempts
+)
+SELECT accession, step, CAST(attempts AS BIGINT) AS attempts, exit_code, started_at, finished_at,
+       CAST(failures AS BIGINT) AS failures
+FROM r WHERE rn = 1
+"""
+
+ACCESSION_FETCH_RUN_SQL = f"""
+WITH l AS ({READ_LAYOUT_SQL}), a AS ({ATTEMPT_LATEST_SQL})
+SELECT l.list_file, l.line_no, l.accession, l.layout,
+       CASE WHEN p.exit_code = 0 AND c.exit_code = 0 AND l.layout <> 'none' THEN 'SUCCESS' ELSE 'FAILED' END AS status
+FROM l LEFT JOIN a p ON p.accession = l.accession AND p.step = 'prefetch'
+       LEFT JOIN a c ON c.accession = l.accession AND c.step = 'convert'
+"""
+
+FETCH_REPORT_SQL = f"""
+WITH r AS ({ACCESSION_FETCH_RUN_SQL}),
+g AS (SELECT status, count(*) AS n, string_agg(accession, ' ' ORDER BY list_file, line_no) AS accs
+      FROM r GROUP BY status)
+SELECT s.status, CAST(coalesce(g.n, 0) AS BIGINT) AS n, coalesce(g.accs, '—') AS accessions
+FROM (VALUES ('SUCCESS'), ('FAILED')) s(status) LEFT JOIN g ON g.status = s.status
+"""
+
+FETCH_RETRY_SUMMARY_SQL = """
+WITH a AS (SELECT *, CAST(date_trunc('month', started_at) AS DATE) AS month FROM fetch_attempts),
+per_acc AS (SELECT step, month, accession, count(*) AS n FROM a GROUP BY ALL)
+SELECT a.step, a.month, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE exit_code = 0) AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE exit_code <> 0) AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE finished_at IS NULL) AS BIGINT) AS unfinished,
+       CAST((SELECT count(*) FROM per_acc p WHERE p.step = a.step AND p.month = a.month AND p.n > 1) AS BIGINT)
+         AS retried_accessions,
+       avg((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) AS mean_seconds
+FROM a GROUP BY a.step, a.month
+"""

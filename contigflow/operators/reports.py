@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contigflow.functions.taxonomy import RANK_COLUMNS
-from contigflow.operators.mags import MAG_COLUMNS
+from contigflow.operators.mags import MAG_COLUMNS, MAG_CTES_SQL
 
 
 def rank_composition(mag_table: DataFrame) -> DataFrame:
@@ -204,3 +204,64 @@ def depth_quantiles_approx(coverage: DataFrame, accuracy: int = 10000) -> DataFr
         F.col("_q")[1].alias("p90"),
         "contigs",
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The exact reports stated as SQL after the MAG CTEs.
+
+_MAGS = "(SELECT * FROM assembled_pooled WHERE " + " AND ".join(
+    f'"{c}" IS NOT NULL' for c in MAG_COLUMNS
+) + ")"
+_LEVELS = [("all", "''", "true")] + [
+    (
+        r,
+        " || ';' || ".join(f'"{x}"' for x in RANK_COLUMNS[: i + 1]),
+        " AND ".join(f'"{x}" IS NOT NULL' for x in RANK_COLUMNS[: i + 1]),
+    )
+    for i, r in enumerate(RANK_COLUMNS)
+]
+
+RANK_COMPOSITION_SQL = MAG_CTES_SQL + f""",
+mt AS {_MAGS},
+lv AS ({" UNION ALL ".join(f"SELECT '{r}' AS rank, {lin} AS lineage, mag_id, relative_abundance FROM mt WHERE {cond}" for r, lin, cond in _LEVELS)})
+SELECT rank, lineage, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT mag_id) AS BIGINT) AS genomes,
+       sum(relative_abundance) AS abundance
+FROM lv GROUP BY rank, lineage
+"""
+
+SAMPLE_GENUS_ABUNDANCE_SQL = MAG_CTES_SQL + """,
+genera AS (SELECT DISTINCT mag_id, "Genus" FROM ann WHERE "Genus" IS NOT NULL)
+SELECT s.sample_id, g."Genus", CAST(count(*) AS BIGINT) AS genomes, sum(s.share) AS abundance
+FROM shares s JOIN genera g ON g.mag_id = s.mag_id GROUP BY s.sample_id, g."Genus"
+"""
+
+GENUS_PREVALENCE_SQL = f"""
+SELECT "Genus", CAST(count(*) FILTER (WHERE abundance > 0) AS BIGINT) AS samples,
+       avg(abundance) FILTER (WHERE abundance > 0) AS mean_abundance,
+       max(abundance) FILTER (WHERE abundance > 0) AS max_abundance
+FROM ({SAMPLE_GENUS_ABUNDANCE_SQL}) GROUP BY "Genus"
+"""
+
+TOP_MAGS_PER_SAMPLE_SQL = MAG_CTES_SQL + """
+SELECT sample_id, CAST(rank AS INTEGER) AS rank, mag_id, share FROM (
+  SELECT sample_id, mag_id, share, row_number() OVER (PARTITION BY sample_id ORDER BY share DESC, mag_id) AS rank
+  FROM shares WHERE share IS NOT NULL
+) WHERE rank <= 5
+"""
+
+REFERENCE_GROUPS_SQL = MAG_CTES_SQL + f""",
+mt AS {_MAGS}
+SELECT closest_reference_genome_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT mag_id) AS BIGINT) AS genomes,
+       min(closest_reference_genome_ani) AS min_ani, max(closest_reference_genome_ani) AS max_ani,
+       (SELECT sum(relative_abundance) FROM (SELECT DISTINCT mag_id, relative_abundance FROM mt m2
+         WHERE m2.closest_reference_genome_id = mt.closest_reference_genome_id)) AS abundance
+FROM mt GROUP BY closest_reference_genome_id
+"""
+
+LINEAGE_DEPTH_SQL = MAG_CTES_SQL + f"""
+SELECT depth, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT mag_id) AS BIGINT) AS genomes,
+       CAST(count(closest_reference_genome_id) AS BIGINT) AS with_reference
+FROM (SELECT *, CASE {" ".join(f"WHEN coalesce({chr(34)}{r}{chr(34)}, '') <> '' THEN '{r}'" for r in reversed(RANK_COLUMNS))}
+                ELSE 'none' END AS depth FROM ann)
+GROUP BY depth
+"""
