@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from contigflow.functions.numeric import to_bigint, to_double
 from contigflow.functions.sqltext import big, dbl, ranks
 from contigflow.functions.taxonomy import RANK_COLUMNS, lineage_ranks
+from contigflow.functions.tokens import null_if_token
 from contigflow.operators.loaders import LOADER_CTES_SQL
 
 MAG_COLUMNS = (
@@ -83,10 +84,25 @@ def binned_coverage(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- contig reductions
 
 
+def parsed(df: DataFrame, name: str, kind: str = "bigint"):
+    """A column parsed by the loader rules if it is text, or cast if already numeric."""
+    dtype = dict(df.dtypes)[name]
+    if dtype == "string":
+        return to_bigint(name) if kind == "bigint" else to_double(name)
+    c = F.col(name)
+    if kind == "bigint" and (dtype in ("float", "double") or dtype.startswith("decimal")):
+        return F.when(c == F.floor(c), c.try_cast("bigint"))
+    return c.cast(kind)
+
+
 def _typed_coverage(coverage: DataFrame) -> DataFrame:
     cov = strip_header_hashes(coverage)
     _require(cov, ["rname", "endpos", "numreads"], "coverage")
-    cols = [F.col("rname"), to_bigint("endpos").alias("endpos"), to_bigint("numreads").alias("numreads")]
+    cols = [
+        F.col("rname"),
+        parsed(cov, "endpos").alias("endpos"),
+        parsed(cov, "numreads").alias("numreads"),
+    ]
     if "sample_id" in cov.columns:
         cols.insert(0, F.col("sample_id"))
     return cov.select(*cols)
@@ -222,13 +238,14 @@ def bin_score_first(binning: DataFrame, order: tuple[str, ...] = ("entry_line",
         # Without explicit line order, fall back to the order rows were read in.
         binning = binning.withColumn("_read_order", F.monotonically_increasing_id())
         order = ("_read_order",)
-    score = F.col("bin_score") if "bin_score" in binning.columns else F.lit(None).cast("string")
-    return (
+    if "bin_score" not in binning.columns:
+        binning = binning.withColumn("bin_score", F.lit(None).cast("string"))
+    firsts = (
         binning.where(F.col("bin").isNotNull())
         .groupBy(F.col("bin").alias("mag_id"))
-        .agg(F.min_by(score, F.struct(*[F.col(c) for c in order])).alias("_score"))
-        .select("mag_id", to_double("_score").alias("bin_score"))
+        .agg(F.min_by(F.col("bin_score"), F.struct(*[F.col(c) for c in order])).alias("bin_score"))
     )
+    return firsts.select("mag_id", parsed(firsts, "bin_score", "double").alias("bin_score"))
 
 
 def gtdb_annotations(gtdb: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -243,8 +260,8 @@ def gtdb_annotations(gtdb: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
         F.col("user_genome").alias("mag_id"),
         *[ranks[r].alias(r) for r in RANK_COLUMNS],
-        F.col("closest_genome_reference").alias("closest_reference_genome_id"),
-        to_double("closest_genome_ani").alias("closest_reference_genome_ani"),
+        null_if_token(F.col("closest_genome_reference").cast("string")).alias("closest_reference_genome_id"),
+        parsed(gtdb, "closest_genome_ani", "double").alias("closest_reference_genome_ani"),
     )
 
 
