@@ -39,6 +39,7 @@ class MagInputs:
         self.tables = _tables(spark, folder)
         self.manifest = _manifest(self.tables)
         self.store = self.tables.store()
+        self.audited = loaders.audit_stage_files(self.manifest, self.store)
         self._binning: DataFrame | None = None
         self._coverage: DataFrame | None = None
         self._gtdb: DataFrame | None = None
@@ -46,19 +47,19 @@ class MagInputs:
     @property
     def binning(self) -> DataFrame:
         if self._binning is None:
-            self._binning = loaders.binning_table(self.manifest, self.store)
+            self._binning = loaders.binning_table(self.manifest, self.store, self.audited)
         return self._binning
 
     @property
     def coverage(self) -> DataFrame:
         if self._coverage is None:
-            self._coverage = loaders.coverage_scan(self.manifest, self.store)
+            self._coverage = loaders.coverage_scan(self.manifest, self.store, self.audited)
         return self._coverage
 
     @property
     def gtdb(self) -> DataFrame:
         if self._gtdb is None:
-            self._gtdb = loaders.gtdb_scan(self.manifest, self.store)
+            self._gtdb = loaders.gtdb_scan(self.manifest, self.store, audited=self.audited)
         return self._gtdb
 
     @property
@@ -253,7 +254,7 @@ def bins_without_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def gtdb_repeats(spark: SparkSession, folder: str) -> DataFrame:
     m = MagInputs(spark, folder)
-    rows = loaders.gtdb_scan(m.manifest, m.store, with_source=True)
+    rows = loaders.gtdb_scan(m.manifest, m.store, with_source=True, audited=m.audited)
     return diagnostics.gtdb_repeats(rows)
 
 
@@ -271,13 +272,12 @@ def unbinned_read_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_matrix(spark: SparkSession, folder: str) -> DataFrame:
     m = MagInputs(spark, folder)
-    audited = loaders.audit_paths(man.stage_paths(m.manifest), m.store, with_counts=False)
-    return diagnostics.stage_matrix(m.manifest, audited, m.coverage)
+    return diagnostics.stage_matrix(m.manifest, m.audited, m.coverage)
 
 
 def bin_score_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     m = MagInputs(spark, folder)
-    summaries = loaders.bin_summary_scan(m.manifest, m.store)
+    summaries = loaders.bin_summary_scan(m.manifest, m.store, m.audited)
     return diagnostics.bin_score_conflicts(summaries, mags.bin_score_first(m.binning))
 
 

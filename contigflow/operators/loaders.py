@@ -147,7 +147,21 @@ def file_audit(manifest: DataFrame, store: FileStore) -> DataFrame:
     return audited.select("line_no", "kind", "path", "status", "data_rows")
 
 
-def _entry_files(manifest: DataFrame, store: FileStore, stage: str, kind: str) -> DataFrame:
+def audit_stage_files(manifest: DataFrame, store: FileStore) -> DataFrame:
+    """Every stage path with its audit status, persisted for the run.
+
+    The table has a row per manifest path, so it is small; persisting it
+    means the listing join and the malformed-file scans run once, however
+    many loaders read through it.
+    """
+    return audit_paths(stage_paths(manifest), store, with_counts=False).persist()
+
+
+def _entry_files(
+    manifest: DataFrame, store: FileStore, stage: str, kind: str, audited: DataFrame | None = None
+) -> DataFrame:
+    if audited is not None:
+        return audited.where((F.col("stage") == stage) & (F.col("kind") == kind))
     paths = stage_paths(stage_filter(manifest, stage)).where(F.col("kind") == kind)
     return audit_paths(paths, store, with_counts=False)
 
@@ -175,13 +189,16 @@ def _fail_on(files: DataFrame, details: Sequence[str], what: str) -> None:
         raise InputFileError(f"cannot read {what}: {listed}")
 
 
-def contig2bin_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
+def contig2bin_scan(
+    manifest: DataFrame, store: FileStore, audited: DataFrame | None = None, check: bool = True
+) -> DataFrame:
     """Contig-to-bin rows of every BINNING entry: entry_line, line_no, contig, bin.
 
     A missing map contributes no rows; a zero-byte one stops the run.
     """
-    files = _entry_files(manifest, store, "BINNING", "contig2bin")
-    _fail_on(files, ["zero-byte file"], "contig-to-bin map")
+    files = _entry_files(manifest, store, "BINNING", "contig2bin", audited)
+    if check:
+        _fail_on(files, ["zero-byte file"], "contig-to-bin map")
     content = store.content("contig2bin")
     rows = _read_entries(files.where(F.col("status") == "ok"), content)
     return rows.select(
@@ -189,13 +206,16 @@ def contig2bin_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
     )
 
 
-def bin_summary_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
+def bin_summary_scan(
+    manifest: DataFrame, store: FileStore, audited: DataFrame | None = None, check: bool = True
+) -> DataFrame:
     """Bin summary rows of every BINNING entry, as text with tokens as NULL.
 
     A missing summary contributes no rows; an empty or malformed one stops the run.
     """
-    files = _entry_files(manifest, store, "BINNING", "summary")
-    _fail_on(files, ["zero-byte file", "line wider than the header"], "bin summary")
+    files = _entry_files(manifest, store, "BINNING", "summary", audited)
+    if check:
+        _fail_on(files, ["zero-byte file", "line wider than the header"], "bin summary")
     content = store.content("summary")
     rows = _read_entries(files.where(F.col("status") == "ok"), content)
     return rows.select(
@@ -203,7 +223,7 @@ def bin_summary_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
     )
 
 
-def binning_table(manifest: DataFrame, store: FileStore) -> DataFrame:
+def binning_table(manifest: DataFrame, store: FileStore, audited: DataFrame | None = None) -> DataFrame:
     """Each BINNING entry's contig map full-outer-joined to its bin summary on bin.
 
     Never joins across entries; NULL bins match each other. Written as a left
@@ -211,10 +231,19 @@ def binning_table(manifest: DataFrame, store: FileStore) -> DataFrame:
     as a full outer join but lets adaptive execution split a bin that holds a
     large share of the contigs.
     """
-    contigs = contig2bin_scan(manifest, store).select(
+    files = _entry_files(manifest, store, "BINNING", "contig2bin", audited).unionByName(
+        _entry_files(manifest, store, "BINNING", "summary", audited)
+    )
+    bad = (F.col("kind") == "contig2bin") & (F.col("detail") == "zero-byte file")
+    bad = bad | (
+        (F.col("kind") == "summary")
+        & F.col("detail").isin("zero-byte file", "line wider than the header")
+    )
+    _fail_on(files.where(bad), ["zero-byte file", "line wider than the header"], "binning file")
+    contigs = contig2bin_scan(manifest, store, audited, check=False).select(
         "entry_line", F.col("line_no").alias("contig_line"), "contig", "bin"
     )
-    summaries = bin_summary_scan(manifest, store).select(
+    summaries = bin_summary_scan(manifest, store, audited, check=False).select(
         F.col("entry_line").alias("_s_entry"),
         F.col("line_no").alias("summary_line"),
         F.col("bin").alias("_s_bin"),
@@ -245,13 +274,15 @@ def binning_table(manifest: DataFrame, store: FileStore) -> DataFrame:
     return matched.unionByName(only_summary)
 
 
-def coverage_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
+def coverage_scan(manifest: DataFrame, store: FileStore, audited: DataFrame | None = None) -> DataFrame:
     """Coverage rows of every COVERAGE entry whose file is readable.
 
     `sample_id` is the file's own column; the manifest's sample is never attached
     under that name, because its presence switches abundance to per-sample mode.
     """
-    files = _entry_files(manifest, store, "COVERAGE", "coverage").where(F.col("status") == "ok")
+    files = _entry_files(manifest, store, "COVERAGE", "coverage", audited).where(
+        F.col("status") == "ok"
+    )
     content = store.content("coverage")
     rows = _read_entries(files, content)
     return rows.select(
@@ -262,13 +293,15 @@ def coverage_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
     )
 
 
-def gtdb_scan(manifest: DataFrame, store: FileStore, with_source: bool = False) -> DataFrame:
+def gtdb_scan(
+    manifest: DataFrame, store: FileStore, with_source: bool = False, audited: DataFrame | None = None
+) -> DataFrame:
     """Classification rows of every GTDBTK entry whose bac120 summary is readable.
 
     Entries sharing a folder read the file once each, so its rows repeat.
     `with_source` also keeps each row's source_file.
     """
-    files = _entry_files(manifest, store, "GTDBTK", "gtdb").where(F.col("status") == "ok")
+    files = _entry_files(manifest, store, "GTDBTK", "gtdb", audited).where(F.col("status") == "ok")
     content = store.content("gtdb")
     rows = _read_entries(files, content)
     source = ["source_file"] if with_source else []

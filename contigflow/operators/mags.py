@@ -7,10 +7,9 @@ entry and summary line order) and classification rows.
 Plan shape. Coverage is by far the largest input, and every quantity the table
 needs from it is decomposable over contigs: a contig's length is the largest
 end position of its rows, and a bin's reads are its contigs' read sums, each
-counted once per contig-to-bin pair. So coverage is first reduced to one row
-per contig (or per sample and contig) with partial aggregation before any
-shuffle, the contig map to one row per distinct pair with its multiplicity,
-and only those reduced rows are joined. A contig name shared by many samples,
+counted once per contig-to-bin map row. So coverage is first reduced to one
+row per contig (or per sample and contig) with partial aggregation before any
+shuffle, and only those reduced rows meet the contig map. A contig name shared by many samples,
 or a sample holding a third of all rows, is absorbed by the map-side combine
 instead of landing in one join task. Everything after that join is bin-sized.
 
@@ -120,9 +119,19 @@ def contig_stats(coverage: DataFrame, by_sample: bool = False) -> DataFrame:
 
 
 def _binned_stats(coverage: DataFrame, cmap: DataFrame, by_sample: bool) -> DataFrame:
+    """Per (sample,) bin and contig: the contig's largest end and its reads,
+    counted once per map row that places the contig in the bin.
+
+    The join meets per-contig coverage totals with the raw map rows, both
+    partitioned by contig name; the roll-up to (bin, contig) then needs no
+    further shuffle because that partitioning already groups each contig.
+    """
     stats = contig_stats(coverage, by_sample)
-    pairs = _pair_counts(cmap)
-    return stats.join(pairs, stats["rname"] == pairs["contig"], "inner").drop("contig")
+    joined = stats.join(cmap, stats["rname"] == cmap["contig"], "inner")
+    keys = ["sample_id", "bin", "rname"] if by_sample else ["bin", "rname"]
+    return joined.groupBy(*keys).agg(
+        F.max("max_end").alias("max_end"), F.sum("reads").alias("reads")
+    )
 
 
 def contig_length(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
@@ -141,7 +150,7 @@ def bin_totals(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
     rows = _binned_stats(coverage, cmap, by_sample=False)
     return rows.groupBy(F.col("bin").alias("mag_id")).agg(
         F.coalesce(F.sum("max_end"), F.lit(0)).cast("bigint").alias("genome_size"),
-        F.coalesce(F.sum(F.col("reads") * F.col("pairs")), F.lit(0)).cast("bigint").alias("reads"),
+        F.coalesce(F.sum("reads"), F.lit(0)).cast("bigint").alias("reads"),
     )
 
 
@@ -153,11 +162,16 @@ def genome_size(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
 def with_pooled_abundance(totals: DataFrame) -> DataFrame:
     """Add relative_abundance = reads over all binned reads (NULL when that is 0).
 
-    The total is a scalar subquery over the same bin-level rows, so no single
-    task ever holds every bin and the coverage scan is not repeated.
+    The bin-level rows (one narrow row per bin) are persisted, the total is a
+    distributed sum over them that returns one number, and the division reads
+    the persisted rows: the coverage pipeline runs once and no single task
+    ever holds every bin.
     """
-    total = totals.select(F.sum("reads")).scalar()
-    return totals.withColumn("relative_abundance", F.try_divide(F.col("reads"), total))
+    totals = totals.persist()
+    total = totals.agg(F.sum("reads")).first()[0]
+    return totals.withColumn(
+        "relative_abundance", F.try_divide(F.col("reads"), F.lit(total).cast("bigint"))
+    )
 
 
 def pooled_abundance(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
@@ -171,7 +185,7 @@ def bin_reads(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
     """Reads per (sample_id, bin) over rows with a sample (sample_id, mag_id, reads_in_bin)."""
     rows = _binned_stats(coverage, cmap, by_sample=True).where(F.col("sample_id").isNotNull())
     return rows.groupBy("sample_id", F.col("bin").alias("mag_id")).agg(
-        F.coalesce(F.sum(F.col("reads") * F.col("pairs")), F.lit(0))
+        F.coalesce(F.sum("reads"), F.lit(0))
         .cast("bigint")
         .alias("reads_in_bin")
     )
@@ -218,7 +232,7 @@ def by_sample_totals(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
     )
     reads = rows.where(F.col("sample_id").isNotNull()).groupBy(
         "sample_id", F.col("bin").alias("mag_id")
-    ).agg(F.coalesce(F.sum(F.col("reads") * F.col("pairs")), F.lit(0)).alias("reads_in_bin"))
+    ).agg(F.coalesce(F.sum("reads"), F.lit(0)).alias("reads_in_bin"))
     abundance = summed_abundance(sample_abundance(reads))
     return sizes.join(abundance, "mag_id", "left")
 

@@ -45,9 +45,10 @@ def mag_table_run(
     is written; unreadable coverage and classification files are skipped and
     listed in the audit, written beside the output as `<output>_audit`.
     """
-    binning = loaders.binning_table(manifest, store)
-    coverage = loaders.coverage_scan(manifest, store)
-    gtdb = loaders.gtdb_scan(manifest, store)
+    audited = loaders.audit_stage_files(manifest, store)
+    binning = loaders.binning_table(manifest, store, audited)
+    coverage = loaders.coverage_scan(manifest, store, audited)
+    gtdb = loaders.gtdb_scan(manifest, store, audited=audited)
 
     audit_path = output.rstrip("/") + "_audit"
     audit = loaders.audit_paths(stage_paths(manifest), store, with_counts=True)
