@@ -310,6 +310,14 @@ def reference_groups(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reference_groups(mag_table(spark, folder))
 
 
+def bin_quality_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality tier of every genome in the MAG table from its bin summary."""
+    m = MagInputs(spark, folder)
+    table = mags.prepare_mag_table(m.gtdb, m.coverage, m.binning, mode="pooled")
+    summaries = loaders.bin_summary_scan(m.manifest, m.store, m.audited)
+    return reports.bin_quality_tiers(table, summaries)
+
+
 def lineage_depth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lineage_depth(mags.gtdb_annotations(MagInputs(spark, folder).gtdb))
 

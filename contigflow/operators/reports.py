@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contigflow.functions.sqltext import dbl
 from contigflow.functions.taxonomy import RANK_COLUMNS
 from contigflow.operators.mags import MAG_COLUMNS, MAG_CTES_SQL
 
@@ -265,3 +266,65 @@ FROM (SELECT *, CASE {" ".join(f"WHEN coalesce({chr(34)}{r}{chr(34)}, '') <> ''
                 ELSE 'none' END AS depth FROM ann)
 GROUP BY depth
 """
+
+
+# Draft genome quality thresholds of the MIMAG standard (percent single-copy
+# gene completeness and redundancy): high > 90 and < 5; medium >= 50 and < 10;
+# low < 50 and < 10. Redundancy of 10 or more is reported as contaminated.
+HIGH_COMPLETENESS, HIGH_REDUNDANCY = 90.0, 5.0
+MEDIUM_COMPLETENESS, MAX_REDUNDANCY = 50.0, 10.0
+
+
+def bin_quality_tiers(mag_table: DataFrame, summary_rows: DataFrame) -> DataFrame:
+    """Quality tier of each genome in the MAG table from its bin summary.
+
+    Completeness and redundancy come from the bin's first summary row
+    (smallest entry, then line), parsed as numbers. Tier: 'high', 'medium',
+    'low', 'contaminated' (redundancy of 10% or more) or 'unknown' when either
+    figure is missing.
+    """
+    from contigflow.functions.numeric import to_double
+
+    first = (
+        summary_rows.where(F.col("bin").isNotNull())
+        .groupBy(F.col("bin").alias("mag_id"))
+        .agg(
+            F.min_by(
+                F.struct(
+                    to_double("SCG_completeness").alias("completeness"),
+                    to_double("SCG_redundancy").alias("redundancy"),
+                ),
+                F.struct("entry_line", "line_no"),
+            ).alias("q")
+        )
+        .select("mag_id", "q.completeness", "q.redundancy")
+    )
+    genomes = mag_table.select("mag_id").distinct()
+    c, r = F.col("completeness"), F.col("redundancy")
+    tier = (
+        F.when(c.isNull() | r.isNull() | F.isnan(c) | F.isnan(r), "unknown")
+        .when(r >= MAX_REDUNDANCY, "contaminated")
+        .when((c > HIGH_COMPLETENESS) & (r < HIGH_REDUNDANCY), "high")
+        .when(c >= MEDIUM_COMPLETENESS, "medium")
+        .otherwise("low")
+    )
+    return genomes.join(first, "mag_id", "left").select("mag_id", "completeness", "redundancy", tier.alias("tier"))
+
+
+BIN_QUALITY_TIERS_SQL = MAG_CTES_SQL + f""",
+mt AS {_MAGS},
+firsts AS (
+  SELECT bin AS mag_id, completeness, redundancy FROM (
+    SELECT bin, {dbl('SCG_completeness')} AS completeness, {dbl('SCG_redundancy')} AS redundancy,
+           row_number() OVER (PARTITION BY bin ORDER BY entry_line, line_no) AS rn
+    FROM summ WHERE bin IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT g.mag_id, f.completeness, f.redundancy,
+       CASE WHEN f.completeness IS NULL OR f.redundancy IS NULL THEN 'unknown'
+            WHEN f.redundancy >= {MAX_REDUNDANCY} THEN 'contaminated'
+            WHEN f.completeness > {HIGH_COMPLETENESS} AND f.redundancy < {HIGH_REDUNDANCY} THEN 'high'
+            WHEN f.completeness >= {MEDIUM_COMPLETENESS} THEN 'medium'
+            ELSE 'low' END AS tier
+FROM (SELECT DISTINCT mag_id FROM mt) g LEFT JOIN firsts f ON f.mag_id = g.mag_id
+"""
