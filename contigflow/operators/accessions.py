@@ -220,7 +220,7 @@ def fetch_duration_quantiles(attempts: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # The accession steps stated as SQL over accession_lines, file_listing and
 # fetch_attempts.
 

@@ -362,7 +362,7 @@ def custom_stage(spark: SparkSession, manifest: DataFrame, spec: StageSpec) -> D
     return entries.join(rows, entries["path"] == rows["source_file"], "inner").drop("path")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # The loaders stated as SQL common table expressions over the raw tables:
 # `au` is the audited path table, then one CTE per loader. Queries append
 # their own CTEs after these.

@@ -360,7 +360,7 @@ def sampled_pooled_abundance(coverage: DataFrame, cmap: DataFrame, fraction: flo
     return pooled_abundance(sampled, cmap)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # The MAG steps stated as SQL after the loader CTEs: join coverage to the map
 # row by row, then aggregate, exactly as the rules read.
 

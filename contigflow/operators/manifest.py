@@ -122,7 +122,7 @@ def manifest_check(manifest: DataFrame) -> DataFrame:
     return m.select("line_no", F.explode(F.array_compact(flags)).alias("problem"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # What the manifest steps return, stated as SQL over the raw `manifest` table.
 
 MANIFEST_SCAN_SQL = f"""

@@ -207,7 +207,7 @@ def depth_quantiles_approx(coverage: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # The exact reports stated as SQL after the MAG CTEs.
 
 _MAGS = "(SELECT * FROM assembled_pooled WHERE " + " AND ".join(

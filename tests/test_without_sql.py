@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force Python on small data."""
+"""Queries without expected-result SQL, checked against brute-force Python on small data."""
 
 from __future__ import annotations
 
