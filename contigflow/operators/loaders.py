@@ -166,10 +166,28 @@ def _entry_files(
     return audit_paths(paths, store, with_counts=False)
 
 
+# Largest path table broadcast to the content scans: one (entry, path) row is a
+# few hundred bytes, so this bounds the broadcast at a few hundred megabytes.
+BROADCAST_ENTRIES = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ENTRIES) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows.
+
+    The count is checked first; a larger table is left to a shuffle join, so a
+    broadcast never grows past the bound whatever the manifest size.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def _read_entries(files: DataFrame, content: DataFrame) -> DataFrame:
-    """Rows of each entry's file: one copy per entry naming the path."""
-    entries = files.select(
-        F.col("line_no").alias("entry_line"), F.col("path").alias("_entry_path")
+    """Rows of each entry's file: one copy per entry naming the path.
+
+    The path table is broadcast when it is within the bound, so the content
+    table (the largest input) is filtered in place and never shuffled here.
+    """
+    entries = small_side(
+        files.select(F.col("line_no").alias("entry_line"), F.col("path").alias("_entry_path"))
     )
     return content.join(entries, content["source_file"] == entries["_entry_path"], "inner")
 
@@ -323,8 +341,10 @@ def stage_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
     )
     parts = []
     for kind, content in store.contents.items():
-        entries = files.where(F.col("kind") == kind).select(
-            F.col("line_no").alias("entry_line"), "stage", "kind", F.col("path").alias("_p")
+        entries = small_side(
+            files.where(F.col("kind") == kind).select(
+                F.col("line_no").alias("entry_line"), "stage", "kind", F.col("path").alias("_p")
+            )
         )
         lines = content.select("source_file", F.col("line_no").cast("bigint"))
         parts.append(
