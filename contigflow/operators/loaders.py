@@ -15,6 +15,7 @@ Error policy follows the tool outputs' importance:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -59,6 +60,9 @@ GTDB_COLUMNS = (
 )
 
 
+log = logging.getLogger("contigflow")
+
+
 class InputFileError(RuntimeError):
     """A file the run cannot do without is empty or malformed."""
 
@@ -207,6 +211,15 @@ def _fail_on(files: DataFrame, details: Sequence[str], what: str) -> None:
         raise InputFileError(f"cannot read {what}: {listed}")
 
 
+def _warn_missing(files: DataFrame, what: str, shown: int = 20) -> None:
+    """Log a warning naming missing files (at most `shown` of them) and their count."""
+    missing = files.where(F.col("status") == "missing").select("path").distinct()
+    names = [r["path"] for r in missing.orderBy("path").limit(shown).collect()]
+    if names:
+        total = missing.count() if len(names) == shown else len(names)
+        log.warning("%d %s file(s) not found, read as empty: %s", total, what, ", ".join(names))
+
+
 def contig2bin_scan(
     manifest: DataFrame, store: FileStore, audited: DataFrame | None = None, check: bool = True
 ) -> DataFrame:
@@ -258,6 +271,7 @@ def binning_table(manifest: DataFrame, store: FileStore, audited: DataFrame | No
         & F.col("detail").isin("zero-byte file", "line wider than the header")
     )
     _fail_on(files.where(bad), ["zero-byte file", "line wider than the header"], "binning file")
+    _warn_missing(files, "binning")
     contigs = contig2bin_scan(manifest, store, audited, check=False).select(
         "entry_line", F.col("line_no").alias("contig_line"), "contig", "bin"
     )

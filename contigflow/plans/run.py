@@ -89,20 +89,28 @@ def mag_table_run(
 
 
 def accession_fetch_run(
-    lines: DataFrame, listing: DataFrame, attempts: DataFrame, limit: int = 0, outdir: str = "output"
+    lines: DataFrame,
+    listing: DataFrame,
+    attempts: DataFrame,
+    limit: int = 0,
+    outdir: str = "output",
+    report: bool = True,
 ) -> DataFrame:
     """Clean the lists, apply the limit, find each run's layout and decide its status.
 
     One row per kept list line: list_file, line_no, accession, layout, status.
-    The success and failure summary is `fetch_report` of this table, also
-    logged here.
+    The success and failure counts are logged when `report` is set; the full
+    summary with accession lists is `fetch_report` of this table.
     """
     acc.require_lines(lines)
     work = acc.accession_limit(acc.accession_worklist(lines), limit)
     layouts = acc.read_layout(work, listing, outdir)
-    return acc.fetch_outcomes(layouts, attempts).select(
+    outcomes = acc.fetch_outcomes(layouts, attempts).select(
         "list_file", "line_no", "accession", "layout", "status"
     )
+    if report:
+        log_fetch_summary(outcomes)
+    return outcomes
 
 
 def log_fetch_summary(outcomes: DataFrame) -> dict[str, int]:

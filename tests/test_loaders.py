@@ -176,3 +176,12 @@ def test_stage_scan_counts_lines_of_readable_files(spark):
     store = make_store(spark, [(p, 5)], cov=[(p, 2, "c", "1", "1", None), (p, 3, "d", "1", "1", None)])
     rows = loaders.stage_scan(m, store).collect()
     assert sorted((r["entry_line"], r["kind"], r["line_no"]) for r in rows) == [(1, "coverage", 2), (1, "coverage", 3)]
+
+
+def test_missing_binning_file_is_warned(spark, caplog):
+    m = make_manifest(spark, [(1, "st", "S1", "BINNING", "/d/S1")])
+    c2b = "/d/S1/S1_DASTool_contig2bin.tsv"
+    store = make_store(spark, [(c2b, 9)], c2b=[(c2b, 1, "cA", "bin1")])
+    with caplog.at_level("WARNING", logger="contigflow"):
+        loaders.binning_table(m, store)
+    assert "S1_DASTool_summary.tsv" in caplog.text
