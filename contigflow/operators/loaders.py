@@ -211,13 +211,33 @@ def _fail_on(files: DataFrame, details: Sequence[str], what: str) -> None:
         raise InputFileError(f"cannot read {what}: {listed}")
 
 
-def _warn_missing(files: DataFrame, what: str, shown: int = 20) -> None:
-    """Log a warning naming missing files (at most `shown` of them) and their count."""
-    missing = files.where(F.col("status") == "missing").select("path").distinct()
-    names = [r["path"] for r in missing.orderBy("path").limit(shown).collect()]
-    if names:
-        total = missing.count() if len(names) == shown else len(names)
-        log.warning("%d %s file(s) not found, read as empty: %s", total, what, ", ".join(names))
+def _check_binning_files(files: DataFrame, shown: int = 20) -> None:
+    """Stop on an empty contig map or an empty or malformed summary; warn about
+    missing binning files. One small lookup of the files that are not 'ok'."""
+    problems = (
+        files.where(F.col("status") != "ok")
+        .select("kind", "path", "status", "detail")
+        .distinct()
+        .orderBy("path")
+        .limit(1000)
+        .collect()
+    )
+    fatal = [
+        r
+        for r in problems
+        if r["detail"] == "zero-byte file"
+        or (r["kind"] == "summary" and r["detail"] == "line wider than the header")
+    ]
+    if fatal:
+        listed = "; ".join(f"{r['path']} ({r['detail']})" for r in fatal[:shown])
+        raise InputFileError(f"cannot read binning file: {listed}")
+    missing = sorted({r["path"] for r in problems if r["status"] == "missing"})
+    if missing:
+        log.warning(
+            "%d binning file(s) not found, read as empty: %s",
+            len(missing),
+            ", ".join(missing[:shown]),
+        )
 
 
 def contig2bin_scan(
@@ -265,13 +285,7 @@ def binning_table(manifest: DataFrame, store: FileStore, audited: DataFrame | No
     files = _entry_files(manifest, store, "BINNING", "contig2bin", audited).unionByName(
         _entry_files(manifest, store, "BINNING", "summary", audited)
     )
-    bad = (F.col("kind") == "contig2bin") & (F.col("detail") == "zero-byte file")
-    bad = bad | (
-        (F.col("kind") == "summary")
-        & F.col("detail").isin("zero-byte file", "line wider than the header")
-    )
-    _fail_on(files.where(bad), ["zero-byte file", "line wider than the header"], "binning file")
-    _warn_missing(files, "binning")
+    _check_binning_files(files)
     contigs = contig2bin_scan(manifest, store, audited, check=False).select(
         "entry_line", F.col("line_no").alias("contig_line"), "contig", "bin"
     )

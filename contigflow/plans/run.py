@@ -14,6 +14,7 @@ from contigflow.operators import loaders, mags
 from contigflow.operators.manifest import stage_paths
 from contigflow.sources import sinks
 from contigflow.sources.store import FileStore
+from contigflow.sources.versions import current_version, next_version
 
 log = logging.getLogger("contigflow")
 
@@ -43,7 +44,9 @@ def mag_table_run(
     Abundance is per sample when any coverage row carries a sample_id, pooled
     otherwise. An empty or malformed binning file stops the run before anything
     is written; unreadable coverage and classification files are skipped and
-    listed in the audit, written beside the output as `<output>_audit`.
+    listed in the audit, written beside the output as `<output>_audit`, with
+    the counts in `<output>_report`. Each is a versioned folder, so a rerun
+    replaces the earlier result atomically.
     """
     audited = loaders.audit_stage_files(manifest, store)
     binning = loaders.binning_table(manifest, store, audited)
@@ -53,8 +56,8 @@ def mag_table_run(
     audit_path = output.rstrip("/") + "_audit"
     audit = loaders.audit_paths(stage_paths(manifest), store, with_counts=True)
     audit.select("line_no", "stage", "kind", "path", "status", "detail", "data_rows").write.mode(
-        "overwrite"
-    ).parquet(audit_path)
+        "errorifexists"
+    ).parquet(next_version(spark, audit_path))
 
     has_sample = not coverage.where(F.col("sample_id").isNotNull()).isEmpty()
     mode = "by_sample" if has_sample else "pooled"
@@ -77,11 +80,11 @@ def mag_table_run(
         [(mode, int(got["assembled"]), int(got["removed"]))],
         "mode string, assembled bigint, removed bigint",
     )
-    report.coalesce(1).write.mode("overwrite").json(output.rstrip("/") + "_report")
+    report.coalesce(1).write.mode("errorifexists").json(next_version(spark, output.rstrip("/") + "_report"))
     return RunResult(
         table=sinks.read_table(spark, output, fmt),
         output=output,
-        audit_path=audit_path,
+        audit_path=current_version(spark, audit_path),
         mode=mode,
         assembled=int(got["assembled"]),
         removed=int(got["removed"]),

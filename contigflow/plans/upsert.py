@@ -11,44 +11,18 @@ same batch again gives the same rows.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from contigflow.operators.mags import MAG_COLUMNS, MAG_SCHEMA
-
-_VERSION = re.compile(r"^v-(\d{6})$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _versions(spark: SparkSession, table_path: str) -> tuple[list[int], list[int]]:
-    """(all version numbers, committed version numbers), ascending."""
-    fs, root = _fs(spark, table_path)
-    if not fs.exists(root):
-        return [], []
-    found, committed = [], []
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
-        if status.isDirectory() and m:
-            n = int(m.group(1))
-            found.append(n)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                committed.append(n)
-    return sorted(found), sorted(committed)
+from contigflow.sources.versions import current_version, next_version
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest committed version, or an empty MAG table if there is none."""
-    _, committed = _versions(spark, table_path)
-    if not committed:
+    current = current_version(spark, table_path)
+    if current is None:
         return spark.createDataFrame([], MAG_SCHEMA)
-    return spark.read.parquet(f"{table_path.rstrip('/')}/v-{committed[-1]:06d}")
+    return spark.read.parquet(current)
 
 
 def upsert_mag_table(spark: SparkSession, table_path: str, batch: DataFrame, key: str = "mag_id") -> DataFrame:
@@ -60,7 +34,6 @@ def upsert_mag_table(spark: SparkSession, table_path: str, batch: DataFrame, key
     batch = batch.select(*MAG_COLUMNS)
     kept = stored.join(batch.select(key).distinct(), key, "left_anti")
     merged = batch.unionByName(kept.select(*MAG_COLUMNS))
-    found, _ = _versions(spark, table_path)
-    target = f"{table_path.rstrip('/')}/v-{(found[-1] + 1 if found else 1):06d}"
+    target = next_version(spark, table_path)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

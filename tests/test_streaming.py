@@ -52,7 +52,7 @@ def test_ingest_quarantines_and_survives_restart(spark, tmp_path):
     keys = sorted((r["source_file"], r["line_no"]) for r in typed.collect())
     assert keys == [("/d/a.tsv", 2), ("/d/a.tsv", 3), ("/d/a.tsv", 4), ("/d/c.tsv", 2), ("/d/c.tsv", 3)]
     assert dict(typed.dtypes)["endpos"] == "bigint"
-    bad = [r["source_file"] for r in spark.read.parquet(quarantine).collect()]
+    bad = [r["source_file"] for r in streams.read_quarantine(spark, quarantine).collect()]
     assert bad == ["/d/b.tsv"]
 
 
@@ -105,3 +105,15 @@ def test_upsert_skips_an_uncommitted_version(spark, tmp_path):
     out = upsert_mag_table(spark, str(table), mag_rows(spark, [("m2", 20, 0.2)]))
     assert sorted(r["mag_id"] for r in out.collect()) == ["m1", "m2"]
     assert (table / "v-000003" / "_SUCCESS").exists()
+    assert (table / "v-000002").exists()  # the stopped write is left in place, never deleted
+
+
+def test_replayed_batch_writes_nothing_and_partial_attempt_is_superseded(spark, tmp_path):
+    from contigflow.sources.versions import committed_batches, write_batch_once
+
+    root = tmp_path / "out"
+    df = spark.createDataFrame([(1,)], "x int")
+    (root / "batch-000000003-a001").mkdir(parents=True)  # an attempt stopped before its commit
+    assert write_batch_once(df, str(root), 3) is True
+    assert write_batch_once(df, str(root), 3) is False
+    assert committed_batches(spark, str(root)) == [str(root / "batch-000000003-a002")]
