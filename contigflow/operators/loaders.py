@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from contigflow.functions.sqltext import nt as _nt
 from contigflow.functions.tokens import null_if_token
-from contigflow.operators.manifest import STAGE_PATHS_SQL, stage_filter, stage_paths
+from contigflow.operators.manifest import MANIFEST_SCAN_SQL, STAGE_PATHS_SQL, stage_filter, stage_paths
 from contigflow.sources.store import KINDS_WITH_OVERFLOW, FileStore
 
 COVERAGE_COLUMNS = (
@@ -515,3 +515,16 @@ GTDB_SCAN_SQL = LOADER_CTES_SQL + (
     "SELECT entry_line, line_no, user_genome, classification, closest_genome_reference, "
     "closest_genome_ani, classification_method, warnings FROM gt"
 )
+
+# The caller-defined stage of the jobs module: both GTDB-Tk summaries of each
+# GTDBTK entry, read from the file listing.
+CUSTOM_STAGE_SQL = f"""
+WITH m AS ({MANIFEST_SCAN_SQL}),
+wanted AS (
+  SELECT m.line_no AS entry_line, rtrim(m.folder, '/') || '/gtdbtk.' || k.name || '.summary.tsv' AS path
+  FROM m CROSS JOIN (VALUES ('bac120'), ('ar53')) k(name)
+  WHERE m.stage = 'GTDBTK'
+)
+SELECT w.entry_line, l.path AS source_file, l.length, l.modified_at
+FROM wanted w JOIN file_listing l ON l.path = w.path
+"""
