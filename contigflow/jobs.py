@@ -24,6 +24,16 @@ from contigflow.sources.workspace import fresh_path
 from contigflow.streaming import coverage as streaming
 
 
+# Sums and means of doubles depend on the order Spark adds them in, which
+# depends on partitioning; the jobs round such columns to this many decimals
+# so a result is the same however the work was split.
+STABLE_DIGITS = 12
+
+
+def _stable(df: DataFrame, *columns: str) -> DataFrame:
+    return df.withColumns({c: F.round(F.col(c), STABLE_DIGITS) for c in columns})
+
+
 def _tables(spark: SparkSession, folder: str) -> SourceTables:
     return SourceTables(spark, folder)
 
@@ -187,7 +197,7 @@ def sample_abundance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summed_abundance(spark: SparkSession, folder: str) -> DataFrame:
-    return mags.summed_abundance(sample_abundance(spark, folder))
+    return _stable(mags.summed_abundance(sample_abundance(spark, folder)), "relative_abundance")
 
 
 def pooled_abundance(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +234,9 @@ def mag_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def mag_table_by_sample(spark: SparkSession, folder: str) -> DataFrame:
     m = MagInputs(spark, folder)
-    return mags.prepare_mag_table(m.gtdb, m.coverage, m.binning, mode="by_sample")
+    return _stable(
+        mags.prepare_mag_table(m.gtdb, m.coverage, m.binning, mode="by_sample"), "relative_abundance"
+    )
 
 
 # --------------------------------------------------------------- diagnostics
@@ -289,17 +301,21 @@ def bin_link_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_composition(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rank_composition(mag_table(spark, folder))
+    return _stable(reports.rank_composition(mag_table(spark, folder)), "abundance")
 
 
 def sample_genus_abundance(spark: SparkSession, folder: str) -> DataFrame:
     m = MagInputs(spark, folder)
     shares = mags.sample_abundance(mags.bin_reads(m.coverage, m.cmap))
-    return reports.sample_genus_abundance(shares, mags.gtdb_annotations(m.gtdb))
+    return _stable(
+        reports.sample_genus_abundance(shares, mags.gtdb_annotations(m.gtdb)), "abundance"
+    )
 
 
 def genus_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.genus_prevalence(sample_genus_abundance(spark, folder))
+    return _stable(
+        reports.genus_prevalence(sample_genus_abundance(spark, folder)), "mean_abundance", "max_abundance"
+    )
 
 
 def top_mags_per_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +323,7 @@ def top_mags_per_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.reference_groups(mag_table(spark, folder))
+    return _stable(reports.reference_groups(mag_table(spark, folder)), "abundance")
 
 
 def bin_quality_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +396,7 @@ def fetch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return accessions.fetch_retry_summary(_tables(spark, folder).fetch_attempts)
+    return _stable(accessions.fetch_retry_summary(_tables(spark, folder).fetch_attempts), "mean_seconds")
 
 
 def fetch_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,7 +426,7 @@ def mag_table_run(
     """Manifest to written MAG table, with the file audit and rejection counts beside it."""
     t = _tables(spark, folder)
     output = output or fresh_path(spark, "mag_table_run")
-    return run.mag_table_run(spark, _manifest(t), t.store(), output, fmt).table
+    return _stable(run.mag_table_run(spark, _manifest(t), t.store(), output, fmt).table, "relative_abundance")
 
 
 def arrival_lateness_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -393,6 +393,7 @@ shares AS (
   FROM breads b JOIN sreads s ON s.sample_id = b.sample_id
 ),
 summed AS (SELECT mag_id, coalesce(sum(share), 0.0) AS relative_abundance FROM shares GROUP BY mag_id),
+summed_stable AS (SELECT mag_id, round(relative_abundance, 12) AS relative_abundance FROM summed),
 first_entry AS (SELECT bin, min(entry_line) AS e FROM binning WHERE bin IS NOT NULL GROUP BY bin),
 score AS (
   SELECT f.bin AS mag_id,
@@ -414,7 +415,7 @@ assembled_pooled AS (
 assembled_by_sample AS (
   SELECT g.mag_id, g.genome_size, sc.bin_score, p.relative_abundance, {", ".join("a." + chr(34) + r + chr(34) for r in RANK_COLUMNS)},
          a.closest_reference_genome_id, a.closest_reference_genome_ani
-  FROM gsize g LEFT JOIN summed p ON p.mag_id = g.mag_id LEFT JOIN score sc ON sc.mag_id = g.mag_id
+  FROM gsize g LEFT JOIN summed_stable p ON p.mag_id = g.mag_id LEFT JOIN score sc ON sc.mag_id = g.mag_id
   LEFT JOIN ann a ON a.mag_id = g.mag_id
 )
 """
@@ -428,7 +429,7 @@ GENOME_SIZE_SQL = MAG_CTES_SQL + "SELECT mag_id, genome_size FROM gsize"
 BIN_READS_SQL = MAG_CTES_SQL + "SELECT sample_id, mag_id, reads_in_bin FROM breads"
 SAMPLE_READS_SQL = MAG_CTES_SQL + "SELECT sample_id, reads_total FROM sreads"
 SAMPLE_ABUNDANCE_SQL = MAG_CTES_SQL + "SELECT sample_id, mag_id, share FROM shares"
-SUMMED_ABUNDANCE_SQL = MAG_CTES_SQL + "SELECT mag_id, relative_abundance FROM summed"
+SUMMED_ABUNDANCE_SQL = MAG_CTES_SQL + "SELECT mag_id, round(relative_abundance, 12) AS relative_abundance FROM summed"
 POOLED_ABUNDANCE_SQL = MAG_CTES_SQL + "SELECT mag_id, relative_abundance FROM pooled"
 BIN_SCORE_FIRST_SQL = MAG_CTES_SQL + "SELECT mag_id, bin_score FROM score"
 GTDB_ANNOTATIONS_SQL = MAG_CTES_SQL + (
@@ -443,11 +444,13 @@ REJECTION_REPORT_SQL = MAG_CTES_SQL + (
     f"SELECT CAST(count(*) AS BIGINT) AS assembled, "
     f"CAST(count(*) FILTER (WHERE NOT ({_COMPLETE})) AS BIGINT) AS removed FROM assembled_pooled"
 )
-# The run picks per-sample abundance when any loaded coverage row has a sample.
+# The run picks per-sample abundance when any loaded coverage row has a
+# sample; its abundance is rounded like the other order-dependent sums.
+_RUN_LIST = _MAG_LIST.replace('"relative_abundance"', 'round("relative_abundance", 12) AS relative_abundance')
 MAG_TABLE_RUN_SQL = MAG_CTES_SQL + f"""
-SELECT {_MAG_LIST} FROM assembled_by_sample
+SELECT {_RUN_LIST} FROM assembled_by_sample
 WHERE {_COMPLETE} AND EXISTS (SELECT 1 FROM covs WHERE sample_id IS NOT NULL)
 UNION ALL
-SELECT {_MAG_LIST} FROM assembled_pooled
+SELECT {_RUN_LIST} FROM assembled_pooled
 WHERE {_COMPLETE} AND NOT EXISTS (SELECT 1 FROM covs WHERE sample_id IS NOT NULL)
 """

@@ -226,20 +226,25 @@ RANK_COMPOSITION_SQL = MAG_CTES_SQL + f""",
 mt AS {_MAGS},
 lv AS ({" UNION ALL ".join(f"SELECT '{r}' AS rank, {lin} AS lineage, mag_id, relative_abundance FROM mt WHERE {cond}" for r, lin, cond in _LEVELS)})
 SELECT rank, lineage, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT mag_id) AS BIGINT) AS genomes,
-       sum(relative_abundance) AS abundance
+       round(sum(relative_abundance), 12) AS abundance
 FROM lv GROUP BY rank, lineage
 """
 
 SAMPLE_GENUS_ABUNDANCE_SQL = MAG_CTES_SQL + """,
 genera AS (SELECT DISTINCT mag_id, "Genus" FROM ann WHERE "Genus" IS NOT NULL)
-SELECT s.sample_id, g."Genus", CAST(count(*) AS BIGINT) AS genomes, sum(s.share) AS abundance
+SELECT s.sample_id, g."Genus", CAST(count(*) AS BIGINT) AS genomes, sum(s.share) AS abundance_raw
 FROM shares s JOIN genera g ON g.mag_id = s.mag_id GROUP BY s.sample_id, g."Genus"
 """
+SAMPLE_GENUS_ABUNDANCE_SQL = (
+    'SELECT sample_id, "Genus", genomes, round(abundance_raw, 12) AS abundance FROM ('
+    + SAMPLE_GENUS_ABUNDANCE_SQL
+    + ")"
+)
 
 GENUS_PREVALENCE_SQL = f"""
 SELECT "Genus", CAST(count(*) FILTER (WHERE abundance > 0) AS BIGINT) AS samples,
-       avg(abundance) FILTER (WHERE abundance > 0) AS mean_abundance,
-       max(abundance) FILTER (WHERE abundance > 0) AS max_abundance
+       round(avg(abundance) FILTER (WHERE abundance > 0), 12) AS mean_abundance,
+       round(max(abundance) FILTER (WHERE abundance > 0), 12) AS max_abundance
 FROM ({SAMPLE_GENUS_ABUNDANCE_SQL}) GROUP BY "Genus"
 """
 
@@ -254,8 +259,8 @@ REFERENCE_GROUPS_SQL = MAG_CTES_SQL + f""",
 mt AS {_MAGS}
 SELECT closest_reference_genome_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT mag_id) AS BIGINT) AS genomes,
        min(closest_reference_genome_ani) AS min_ani, max(closest_reference_genome_ani) AS max_ani,
-       (SELECT sum(relative_abundance) FROM (SELECT DISTINCT mag_id, relative_abundance FROM mt m2
-         WHERE m2.closest_reference_genome_id = mt.closest_reference_genome_id)) AS abundance
+       round((SELECT sum(relative_abundance) FROM (SELECT DISTINCT mag_id, relative_abundance FROM mt m2
+         WHERE m2.closest_reference_genome_id = mt.closest_reference_genome_id)), 12) AS abundance
 FROM mt GROUP BY closest_reference_genome_id
 """
 
