@@ -30,8 +30,8 @@ from contigflow.streaming import coverage as streaming
 STABLE_DIGITS = 12
 
 
-def _stable(df: DataFrame, *columns: str) -> DataFrame:
-    return df.withColumns({c: F.round(F.col(c), STABLE_DIGITS) for c in columns})
+def _stable(df: DataFrame, *columns: str, digits: int = STABLE_DIGITS) -> DataFrame:
+    return df.withColumns({c: F.round(F.col(c), digits) for c in columns})
 
 
 def _tables(spark: SparkSession, folder: str) -> SourceTables:
@@ -396,7 +396,10 @@ def fetch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _stable(accessions.fetch_retry_summary(_tables(spark, folder).fetch_attempts), "mean_seconds")
+    # Durations are whole microseconds, so their mean is kept to the microsecond.
+    return _stable(
+        accessions.fetch_retry_summary(_tables(spark, folder).fetch_attempts), "mean_seconds", digits=6
+    )
 
 
 def fetch_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:

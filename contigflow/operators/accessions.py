@@ -291,6 +291,6 @@ SELECT a.step, a.month, CAST(count(*) AS BIGINT) AS attempts,
        CAST(count(*) FILTER (WHERE finished_at IS NULL) AS BIGINT) AS unfinished,
        CAST((SELECT count(*) FROM per_acc p WHERE p.step = a.step AND p.month = a.month AND p.n > 1) AS BIGINT)
          AS retried_accessions,
-       round(avg((epoch_us(finished_at) - epoch_us(started_at)) / 1e6), 12) AS mean_seconds
+       round(avg((epoch_us(finished_at) - epoch_us(started_at)) / 1e6), 6) AS mean_seconds
 FROM a GROUP BY a.step, a.month
 """
