@@ -67,11 +67,6 @@ def contig_bin_map(binning: DataFrame) -> DataFrame:
     )
 
 
-def _pair_counts(cmap: DataFrame) -> DataFrame:
-    """One row per distinct (contig, bin) with how often the pair is listed."""
-    return cmap.groupBy("contig", "bin").agg(F.count(F.lit(1)).alias("pairs"))
-
-
 def binned_coverage(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
     """Coverage rows with their bin: inner join on rname = contig, repeats multiply."""
     cov = strip_header_hashes(coverage)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from contigflow.functions import RANK_COLUMNS, lineage_ranks, null_if_token, to_bigint, to_double
 
@@ -104,4 +103,3 @@ def test_taxonomy_plan_has_no_python(spark):
     ranks = lineage_ranks("c")
     plan = df.select(*ranks.values())._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
