@@ -314,3 +314,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, reg
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
+
+
+def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """`documents` with only the smallest doc_id of each group of near duplicates, all columns unchanged.
+
+    Rows without doc_id stay.
+    """
+    groups = near_duplicates(documents, words, percent)
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)

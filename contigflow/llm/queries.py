@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contigflow.llm import exact_duplicates, mixing, near_duplicates, quality, sharding, toxicity
+from contigflow.llm import embedding_duplicates, exact_duplicates, mixing, near_duplicates, packing, quality, secrets, sharding, token_files, toxicity
+from contigflow.sources.workspace import fresh_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +42,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document, learned from the labelled ones."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids, and return each document's place and checksum as read back."""
+    path = fresh_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in sequences of 4096 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), size=4096, end_id=1).drop("ids")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document."""
+    return secrets.find_secrets(_table(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings, whatever their labels."""
+    return embedding_duplicates.embedding_duplicates(_table(spark, folder, "embeddings"))

@@ -265,3 +265,14 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float =
     return score_toxicity(documents, model).select(
         "doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.7, sample_rows: int = 20000) -> DataFrame:
+    """The rows of `documents` that score below `threshold`, all columns unchanged."""
+    model = train_toxicity(saved(training_rows(documents, labels, "toxic", 3, 1, sample_rows), "toxicity-sample"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(text_margins(batch.column("text"), model)) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
