@@ -8,10 +8,12 @@ large ones:
    in fewer shingles than there are parts, so they agree wholly on one part at
    least. Each part of a set is a pivot set, and documents with a pivot in
    common belong to one region. Everything else is proven to be unlinked.
-2. A region that is too large for one task is split by documents drawn from it:
-   each document goes to its nearest pivot, and also to every pivot that is at
-   most twice the linking distance farther, so that by the triangle inequality
-   each linked pair meets in a region. This repeats until regions are small.
+2. A region that is too large for one task is split by documents drawn from it.
+   What is linked with them is tied already and only has to meet the others. If
+   these are many, each document goes to its nearest pivot, and also to every
+   pivot that is at most twice the linking distance farther, so that by the
+   triangle inequality each linked pair meets in a region. This repeats until
+   regions are small.
 3. In a task, the same split goes on in memory; what is left is compared pair by
    pair unless distances to the pivots rule the pair out or it is already tied.
 
@@ -206,74 +208,94 @@ def _join_region(words: int, percent: int):
     return run
 
 
-def _split_region(words: int, percent: int):
-    """Regions of a piece of documents around pivots, and the links with the pivots."""
+def _measure_region(words: int, percent: int):
+    """Each document's place among its region's pivots, for a piece of the region.
+
+    core: it is linked with the largest tied group of pivots. tie: a pivot that it
+    is linked with, or itself. cells: the pivots whose regions it belongs to.
+    """
 
     def run(documents: pa.Table, pivots: pa.Table) -> pa.Table:
         sets = [s for t in (pivots, documents) for batch in t.to_batches() for s in _sets(batch, words)]
         region, k = _Region(sets, percent), len(pivots)
-        docs = np.arange(k, len(sets))
-        far = np.stack([1.0 - (s := region.shared(p, docs)) / (region.sizes[p] + region.sizes[docs] - s) for p in range(k)])
-        reach = 1 - percent / 100 + 1e-9
-        of, row = np.nonzero(far <= far.min(axis=0) + 2 * reach)
-        ids = pivots.column("doc_id").to_numpy()
-        names = mix(mix(documents.column("region").to_numpy()[row].view(np.uint64)) + ids[of].view(np.uint64)).view(np.int64)
-        return documents.take(pa.array(row)).set_column(0, "region", pa.array(names)).append_column(
-            "pivot", pa.array(np.where(far[of, row] <= reach, ids[of], documents.column("doc_id").to_numpy()[row]))
-        )
+        docs, reach = np.arange(k, len(sets)), 1 - percent / 100 + 1e-9
+        for pivot in range(k):
+            region.distances(pivot, np.arange(k))
+        main = region.label[:k] == np.bincount(region.label[:k]).argmax()
+        shared = np.stack([region.shared(p, docs) for p in range(k)])
+        both = region.sizes[:k, None] + region.sizes[docs] - shared
+        linked, far = 100 * shared >= percent * both, 1 - shared / both
+        of, row = np.nonzero((far <= far.min(axis=0) + 2 * reach).T)[::-1]
+        ids, own = pivots.column("doc_id").to_numpy(), documents.column("doc_id").to_numpy()
+        ties = np.where(linked[main].any(axis=0), ids[main][linked[main].argmax(axis=0)], np.where(linked.any(axis=0), ids[linked.argmax(axis=0)], own))
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(docs)))))
+        more = {
+            "core": pa.array(linked[main].any(axis=0)),
+            "tie": pa.array(ties),
+            "cells": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[of])),
+        }
+        for name, column in more.items():
+            documents = documents.append_column(name, column)
+        return documents
 
     return run
 
 
 def _small_regions(members: DataFrame, words: int, percent: int, most: int) -> tuple[DataFrame, list[DataFrame]]:
-    """`members` (region, doc_id, text) with regions of at most `most` rows, and links found on the way.
+    """`members` (region, doc_id, text) in regions of about `most` rows, and links found on the way.
 
+    Documents that are linked with one group of tied pivots need no comparison
+    among themselves. If few others remain, the former are dealt into blocks and
+    the others join every block. Else the region is split around its pivots.
     Where all documents are about as far from each other, pivots cannot part
-    them. Such a region is dealt into blocks, and each pair of blocks is a region.
+    them; then each pair of blocks becomes a region.
     """
     ties: list[DataFrame] = []
     done: list[DataFrame] = []
     last = None
     while True:
-        sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
-        large = saved(sizes.where(F.col("rows") > most), "large-regions")
-        total, largest = large.agg(F.sum("rows"), F.max("rows")).first()
-        if not total:
-            break
+        large = saved(members.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > most), "large-regions")
+        largest = large.agg(F.max("rows")).first()[0]
+        if not largest:
+            return _all([*done, members]), ties
         done.append(members.join(large, "region", "left_anti"))
-        rest = members.join(large, "region").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rows") / most)))
+        rest = members.join(large, "region")
+        blocks = F.ceil(F.col("rows") * 2 / most).cast("int")
+        block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+        every = F.explode(F.sequence(F.lit(0), blocks - 1))
         if last is not None and largest > 0.7 * last:
-            blocks = F.ceil(F.col("rows") * 2 / most).cast("int")
-            own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-            other = F.explode(F.sequence(F.lit(0), blocks - 1))
-            paired = rest.withColumn("own", own).withColumn("other", other)
-            done.append(
-                paired.select(
-                    F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "doc_id", "text"
-                )
-            )
-            break
+            paired = rest.withColumn("own", block).withColumn("other", every)
+            pair = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
+            return _all([*done, paired.select(pair.alias("region"), "doc_id", "text")]), ties
         last = largest
         drawn = [
             rest.groupBy("region", "rows").agg(F.min_by(F.struct("doc_id", "text"), F.xxhash64(F.lit(k), "doc_id")).alias("p"))
             for k in range(PIVOTS)
         ]
-        pivots = drawn[0]
-        for more in drawn[1:]:
-            pivots = pivots.union(more)
-        pivots = pivots.select("region", "p.*", F.explode(F.sequence(F.lit(0), F.ceil(F.col("rows") / most) - 1)).alias("salt"))
-        split = (
-            rest.select("region", "doc_id", "text", "salt")
-            .groupBy("region", "salt")
-            .cogroup(saved(pivots.distinct(), "region-pivots").groupBy("region", "salt"))
-            .applyInArrow(_split_region(words, percent), "region long, doc_id long, text string, salt long, pivot long")
+        pivots = saved(_all(drawn).select("region", "rows", "p.*").distinct(), "region-pivots").withColumn("block", every)
+        measured = saved(
+            rest.withColumn("block", block)
+            .groupBy("region", "block")
+            .cogroup(pivots.groupBy("region", "block"))
+            .applyInArrow(
+                _measure_region(words, percent),
+                "region long, doc_id long, text string, rows long, block int, core boolean, tie long, cells array<long>",
+            ),
+            "measured-regions",
         )
-        split = saved(split, "regions")
-        ties.append(split.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
-        members = split.select("region", "doc_id", "text")
-    for part in done:
-        members = part if part is done[0] else members.union(part)
-    return members, ties
+        ties.append(measured.select(F.col("doc_id").alias("a"), F.col("tie").alias("b")))
+        others = measured.groupBy("region").agg(F.count_if(~F.col("core")).alias("others"))
+        judged = measured.join(others, "region")
+        dense = judged.where(F.col("others") <= most / 2)
+        blocked = dense.where("core").unionByName(dense.where("not core").withColumn("block", every))
+        done.append(blocked.where("others > 0").select(F.xxhash64("region", "block").alias("region"), "doc_id", "text"))
+        cells = judged.where(F.col("others") > most / 2).withColumn("cell", F.explode("cells"))
+        members = saved(cells.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "text"), "regions")
+
+
+def _all(parts: list[DataFrame]) -> DataFrame:
+    """All rows of tables with equal columns."""
+    return parts[0] if len(parts) == 1 else parts[0].unionAll(_all(parts[1:]))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, region_rows: int = 4096) -> DataFrame:
