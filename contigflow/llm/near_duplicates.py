@@ -36,6 +36,9 @@ from contigflow.sources.workspace import saved
 SIZE_STEP = 1.35
 LEAF = 64
 PIVOTS = 8
+BITS = 2048
+CROWDED = 256
+BLOCK = 4096
 
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
@@ -54,28 +57,42 @@ def _size_classes(largest: int) -> np.ndarray:
     return np.array(lows)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """BITS bits, each telling whether an odd number of shingles falls on it."""
+    odd = np.bincount((shingles & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _plausible(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sizes and parity bits allow a link: each shingle that two sets do not share turns one bit."""
+    apart = np.bitwise_count(others ^ one).sum(axis=1, dtype=np.int64)
+    alike = 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
+    return alike & (apart * (100 + percent) <= (sizes + size) * (100 - percent))
+
+
 def _pivot_keys(shingles: np.ndarray, percent: int, lows: np.ndarray) -> np.ndarray:
     """Keys of which any two similar enough sets share one at least.
 
     In a class of sizes up to L, linked sets differ in at most
-    2L(100-p)/(100+p) shingles; one part more than that leaves a part equal. A
-    set also uses the classes of the larger sets that it can be linked with. If
-    a part is empty it tells nothing, so such a set adds its lowest shingles,
-    one more than it can lack in a partner, and partners with that part empty
-    do the same.
+    2L(100-p)/(100+p) shingles; with more parts than that, some are equal. A set
+    also uses the classes of the larger sets that it can be linked with. Empty
+    parts tell nothing, so there are some parts to spare. A set in which even
+    these are empty adds its lowest shingles, one more than it can lack in a
+    partner; partners that are equal to it in empty parts only do the same.
     """
     n, keys, hole = len(shingles), [], False
     first, last = np.searchsorted(lows, [n, n * 100 // percent], "right") - 1
     low, high = (shingles & _LOW).astype(np.float64), (shingles >> _32).astype(np.float64)
     spread = mix(shingles) >> _32
     for size_class in range(first, last + 1):
-        parts = 2 * (int(lows[size_class + 1]) - 1) * (100 - percent) // (100 + percent) + 1
+        apart = 2 * (int(lows[size_class + 1]) - 1) * (100 - percent) // (100 + percent)
+        spare = 3 + apart // 10 if apart else 0
+        parts = apart + 1 + spare
         part = (spread % np.uint64(parts)).astype(np.int64)
         sums = [np.bincount(part, half, parts).astype(np.uint64) for half in (low, high)]
-        hole |= not np.all(sums[0] + sums[1])
-        keys.append(mix(mix(sums[0] + (sums[1] << _32)) + np.uint64(size_class << 32) + np.arange(parts, dtype=np.uint64)))
-        if hole:
-            keys[-1] = keys[-1][(sums[0] + sums[1]) > 0]
+        filled = (sums[0] + sums[1]) > 0
+        hole |= bool(np.sum(~filled) > spare)
+        keys.append(mix(mix(sums[0] + (sums[1] << _32)) + np.uint64(size_class << 32) + np.arange(parts, dtype=np.uint64))[filled])
     if hole:
         keys.append(mix(shingles[: n - -(-n * percent // 100) + 1]))
     return np.concatenate(keys)
@@ -94,12 +111,13 @@ def _key_documents(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lows = _size_classes(1 << 16)
         for batch in batches:
-            sizes, marks, keys = [], [], []
+            sizes, marks, keys, parity = [], [], [], []
             for shingles in _sets(batch, words):
                 n = len(shingles)
                 if n * 100 // percent >= lows[-2]:
                     lows = _size_classes(4 * n)
                 sizes.append(n)
+                parity.append(_parity(shingles).tobytes())
                 marks.append((int(shingles.sum()), int(mix(shingles).sum())) if n else (0, 0))
                 keys.append(_pivot_keys(shingles, percent, lows) if n else np.empty(0, np.uint64))
             bounds = np.cumsum([0, *map(len, keys)])
@@ -111,9 +129,10 @@ def _key_documents(words: int, percent: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(mark[:, 0]),
                     pa.array(mark[:, 1]),
+                    pa.array(parity, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)),
                 ],
-                ["doc_id", "n_shingles", "mark1", "mark2", "pivots"],
+                ["doc_id", "n_shingles", "mark1", "mark2", "parity", "pivots"],
             )
 
     return run
@@ -149,6 +168,7 @@ class _Region:
         self.tokens = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
         self.seen = np.zeros(self.tokens.max(initial=0) + 1, bool)
         self.label = np.arange(len(sets))
+        self.parity = np.stack([_parity(s) for s in sets])
 
     def shared(self, doc: int, others: np.ndarray) -> np.ndarray:
         """Number of shingles that `doc` has in common with each of `others`."""
@@ -188,15 +208,56 @@ class _Region:
         for i, doc in enumerate(docs):
             near = self.label[docs] != self.label[doc]
             near[:i] = False
-            least = np.minimum(self.sizes[docs], self.sizes[doc])
-            near &= 100 * least >= self.percent * np.maximum(self.sizes[docs], self.sizes[doc])
             if far is not None:
                 near &= np.all(np.abs(far - far[:, i : i + 1]) <= reach, axis=0)
-            if near.any():
-                others = docs[near]
+            others = docs[near]
+            others = others[_plausible(self.parity[doc], self.parity[others], self.sizes[doc], self.sizes[others], self.percent)]
+            if len(others):
                 self.tie(doc, others, self.shared(doc, others))
 
 
+def _tie_plausible(percent: int):
+    """Tie the documents of two blocks (or one) wherever parity bits allow a link."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        own, ids, sizes = (table.column(c).to_numpy() for c in ("own", "doc_id", "n_shingles"))
+        bits = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(len(ids), -1)
+        label, there = np.arange(len(ids)), np.flatnonzero(own == table.column("high")[0].as_py())
+        for doc in np.flatnonzero(own == table.column("low")[0].as_py()):
+            near = there[label[there] != label[doc]]
+            near = near[_plausible(bits[doc], bits[near], sizes[doc], sizes[near], percent)]
+            if len(near):
+                labels = np.unique(np.append(label[near], label[doc]))
+                label[np.isin(label, labels)] = labels[0]
+        return pa.table({"a": ids, "b": ids[label]})
+
+    return run
+
+
+def _in_block_pairs(rows: DataFrame, block_rows: int) -> DataFrame:
+    """`rows`, which have `region` and its number of `rows`, once for each pair of blocks (low, high) of their region."""
+    blocks = F.ceil(F.col("rows") / block_rows).cast("int")
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+
+
+def _plausible_regions(regions: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """`regions` (doc_id, region), the crowded ones parted by what parity bits rule out.
+
+    A passage that many documents share can tie unlike ones in a long chain. The
+    bits of two documents tell for sure that they are not linked, without their texts.
+    """
+    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
+    crowded = saved(sizes.where(F.col("rows") > CROWDED), "crowded-regions")
+    bits = keyed.select("doc_id", "n_shingles", "parity").join(regions, "doc_id").join(crowded, "region")
+    pairs = _in_block_pairs(bits, BLOCK).select("region", "low", "high", "own", "doc_id", "n_shingles", "parity")
+    ties = pairs.groupBy("region", "low", "high").applyInArrow(_tie_plausible(percent), "a long, b long")
+    parted = connected_components(ties).toDF("doc_id", "region")
+    return saved(regions.join(crowded, "region", "left_anti").select("doc_id", "region").union(parted), "plausible-regions")
+
+
 def _join_region(words: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         docs = table.column("doc_id").to_numpy()
@@ -252,22 +313,15 @@ def _small_regions(members: DataFrame, words: int, percent: int, most: int) -> t
     """
     ties: list[DataFrame] = []
     done: list[DataFrame] = []
-    last = None
     while True:
         large = saved(members.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > most), "large-regions")
-        largest = large.agg(F.max("rows")).first()[0]
-        if not largest:
+        if large.isEmpty():
             return _all([*done, members]), ties
         done.append(members.join(large, "region", "left_anti"))
         rest = members.join(large, "region")
         blocks = F.ceil(F.col("rows") * 2 / most).cast("int")
         block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
         every = F.explode(F.sequence(F.lit(0), blocks - 1))
-        if last is not None and largest > 0.7 * last:
-            paired = rest.withColumn("own", block).withColumn("other", every)
-            pair = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
-            return _all([*done, paired.select(pair.alias("region"), "doc_id", "text")]), ties
-        last = largest
         drawn = [
             rest.groupBy("region", "rows").agg(F.min_by(F.struct("doc_id", "text"), F.xxhash64(F.lit(k), "doc_id")).alias("p"))
             for k in range(PIVOTS)
@@ -284,12 +338,15 @@ def _small_regions(members: DataFrame, words: int, percent: int, most: int) -> t
             "measured-regions",
         )
         ties.append(measured.select(F.col("doc_id").alias("a"), F.col("tie").alias("b")))
-        others = measured.groupBy("region").agg(F.count_if(~F.col("core")).alias("others"))
+        others = measured.groupBy("region").agg(F.count_if(~F.col("core")).alias("others"), F.avg(F.size("cells")).alias("spread"))
         judged = measured.join(others, "region")
         dense = judged.where(F.col("others") <= most / 2)
         blocked = dense.where("core").unionByName(dense.where("not core").withColumn("block", every))
         done.append(blocked.where("others > 0").select(F.xxhash64("region", "block").alias("region"), "doc_id", "text"))
-        cells = judged.where(F.col("others") > most / 2).withColumn("cell", F.explode("cells"))
+        loose = judged.where(F.col("others") > most / 2)
+        paired = _in_block_pairs(loose.where(F.col("spread") > PIVOTS / 2), most // 2)
+        done.append(paired.select(F.xxhash64("region", "low", "high").alias("region"), "doc_id", "text"))
+        cells = loose.where(F.col("spread") <= PIVOTS / 2).withColumn("cell", F.explode("cells"))
         members = saved(cells.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "text"), "regions")
 
 
@@ -298,7 +355,7 @@ def _all(parts: list[DataFrame]) -> DataFrame:
     return parts[0] if len(parts) == 1 else parts[0].unionAll(_all(parts[1:]))
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, region_rows: int = 4096) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, region_rows: int = 8192) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each document.
 
     Two documents are linked when their sets of `words`-word shingles have a
@@ -311,7 +368,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, reg
     """
     keyed = saved(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-            _key_documents(words, percent), "doc_id long, n_shingles long, mark1 long, mark2 long, pivots array<long>"
+            _key_documents(words, percent), "doc_id long, n_shingles long, mark1 long, mark2 long, parity binary, pivots array<long>"
         ),
         "pivots",
     )
@@ -322,9 +379,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, reg
     met = met.mapInArrow(_meet, "pivot long, doc_id long, other long")
     before = F.lag("doc_id").over(Window.partitionBy("pivot").orderBy("doc_id"))
     regions = connected_components(met.select("doc_id", F.coalesce("other", before).alias("other")))
-    members = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")), "doc_id"
-    )
+    regions = _plausible_regions(regions.toDF("doc_id", "region"), named, percent)
+    members = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(regions, "doc_id")
     members, ties = _small_regions(saved(members.select("region", "doc_id", "text"), "members"), words, percent, region_rows)
     links = members.groupBy("region").applyInArrow(_join_region(words, percent), "a long, b long")
     for tie in ties:
