@@ -150,6 +150,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ids = rows.select("doc_id", "part", "part_start", "n_tokens", "control", "data").mapInArrow(
         decode, "doc_id long, part long, part_start long, n_tokens long, ids binary"
     )
-    return ids.join(parts.select("part", before.alias("before")), "part").select(
+    return ids.join(F.broadcast(parts.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids"
     )
