@@ -25,13 +25,17 @@ from contigflow.streaming import coverage as streaming
 
 
 # Sums and means of doubles depend on the order Spark adds them in, which
-# depends on partitioning; the jobs round such columns to this many decimals
-# so a result is the same however the work was split.
+# depends on partitioning; the jobs keep this many significant digits of such
+# columns so a result is the same however the work was split, however small.
 STABLE_DIGITS = 12
 
 
 def _stable(df: DataFrame, *columns: str, digits: int = STABLE_DIGITS) -> DataFrame:
-    return df.withColumns({c: F.round(F.col(c), digits) for c in columns})
+    def rounded(name: str):
+        text = F.format_string(f"%.{digits - 1}e", F.col(name))
+        return F.when(F.col(name).isNotNull(), text).cast("double")
+
+    return df.withColumns({c: rounded(c) for c in columns})
 
 
 def _tables(spark: SparkSession, folder: str) -> SourceTables:
@@ -304,17 +308,19 @@ def rank_composition(spark: SparkSession, folder: str) -> DataFrame:
     return _stable(reports.rank_composition(mag_table(spark, folder)), "abundance")
 
 
-def sample_genus_abundance(spark: SparkSession, folder: str) -> DataFrame:
+def _genus_shares(spark: SparkSession, folder: str) -> DataFrame:
     m = MagInputs(spark, folder)
     shares = mags.sample_abundance(mags.bin_reads(m.coverage, m.cmap))
-    return _stable(
-        reports.sample_genus_abundance(shares, mags.gtdb_annotations(m.gtdb)), "abundance"
-    )
+    return reports.sample_genus_abundance(shares, mags.gtdb_annotations(m.gtdb))
+
+
+def sample_genus_abundance(spark: SparkSession, folder: str) -> DataFrame:
+    return _stable(_genus_shares(spark, folder), "abundance")
 
 
 def genus_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     return _stable(
-        reports.genus_prevalence(sample_genus_abundance(spark, folder)), "mean_abundance", "max_abundance"
+        reports.genus_prevalence(_genus_shares(spark, folder)), "mean_abundance", "max_abundance"
     )
 
 
@@ -429,7 +435,7 @@ def mag_table_run(
     """Manifest to written MAG table, with the file audit and rejection counts beside it."""
     t = _tables(spark, folder)
     output = output or fresh_path(spark, "mag_table_run")
-    return _stable(run.mag_table_run(spark, _manifest(t), t.store(), output, fmt).table, "relative_abundance")
+    return run.mag_table_run(spark, _manifest(t), t.store(), output, fmt).table
 
 
 def arrival_lateness_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,8 @@ def audit_paths(paths: DataFrame, store: FileStore, with_counts: bool = True) ->
     Input columns: line_no, kind, path (and any others, kept). Adds `status`
     ('ok', 'missing', 'empty' or 'error'), `detail` and, when asked,
     `data_rows` (the file's rows in its content table, 0 unless 'ok').
+    `any_name_status` and `any_name_detail` are the same without the rule that
+    file names starting with `_` or `.` are errors.
     """
     listing = store.listing.select(
         F.col("path").alias("_listed"), F.col("length").alias("_length")
@@ -106,23 +108,27 @@ def audit_paths(paths: DataFrame, store: FileStore, with_counts: bool = True) ->
         )
     else:
         out = out.withColumn("_bad_path", F.lit(None).cast("string"))
-    base = _basename(F.col("path"))
-    detail = (
-        F.when(F.col("path").isNull(), F.lit("no path: folder or sample missing"))
-        .when(base.startswith("_") | base.startswith("."), F.lit("hidden file name"))
-        .when(F.col("_listed").isNull(), F.lit("file not found"))
-        .when(F.col("_length") == 0, F.lit("zero-byte file"))
-        .when(F.col("_bad_path").isNotNull(), F.lit("line wider than the header"))
+    def verdict(status: str, detail: str | None):
+        return F.struct(F.lit(status).alias("status"), F.lit(detail).cast("string").alias("detail"))
+
+    found = (
+        F.when(F.col("path").isNull(), verdict("error", "no path: folder or sample missing"))
+        .when(F.col("_listed").isNull(), verdict("missing", "file not found"))
+        .when(F.col("_length") == 0, verdict("empty", "zero-byte file"))
+        .when(F.col("_bad_path").isNotNull(), verdict("error", "line wider than the header"))
+        .otherwise(verdict("ok", None))
     )
-    status = (
-        F.when(F.col("path").isNull() | base.startswith("_") | base.startswith("."), "error")
-        .when(F.col("_listed").isNull(), "missing")
-        .when(F.col("_length") == 0, "empty")
-        .when(F.col("_bad_path").isNotNull(), "error")
-        .otherwise("ok")
+    base = _basename(F.col("path"))
+    hidden = F.coalesce(base.startswith("_") | base.startswith("."), F.lit(False))
+    out = out.withColumn("_found", found).withColumns(
+        {
+            "any_name_status": F.col("_found.status"),
+            "any_name_detail": F.col("_found.detail"),
+            "status": F.when(hidden, F.lit("error")).otherwise(F.col("_found.status")),
+            "detail": F.when(hidden, F.lit("hidden file name")).otherwise(F.col("_found.detail")),
+        }
     )
-    out = out.withColumn("status", status).withColumn("detail", detail)
-    keep = [c for c in paths.columns] + ["status", "detail"]
+    keep = [c for c in paths.columns] + ["status", "detail", "any_name_status", "any_name_detail"]
     if with_counts:
         counts = reduce(
             DataFrame.unionByName,
@@ -164,80 +170,50 @@ def audit_stage_files(manifest: DataFrame, store: FileStore) -> DataFrame:
 def _entry_files(
     manifest: DataFrame, store: FileStore, stage: str, kind: str, audited: DataFrame | None = None
 ) -> DataFrame:
-    if audited is not None:
-        return audited.where((F.col("stage") == stage) & (F.col("kind") == kind))
-    paths = stage_paths(stage_filter(manifest, stage)).where(F.col("kind") == kind)
-    return audit_paths(paths, store, with_counts=False)
-
-
-# Largest path table broadcast to the content scans: one (entry, path) row is a
-# few hundred bytes, so this bounds the broadcast at a few hundred megabytes.
-BROADCAST_ENTRIES = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ENTRIES) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows.
-
-    The count is checked first; a larger table is left to a shuffle join, so a
-    broadcast never grows past the bound whatever the manifest size.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    if audited is None:
+        audited = audit_paths(stage_paths(stage_filter(manifest, stage)), store, with_counts=False)
+    files = audited.where((F.col("stage") == stage) & (F.col("kind") == kind))
+    if stage == "BINNING":  # binning files are read whatever their names start with
+        files = files.withColumns({"status": F.col("any_name_status"), "detail": F.col("any_name_detail")})
+    return files
 
 
 def _read_entries(files: DataFrame, content: DataFrame) -> DataFrame:
     """Rows of each entry's file: one copy per entry naming the path.
 
-    The path table is broadcast when it is within the bound, so the content
-    table (the largest input) is filtered in place and never shuffled here.
+    Adaptive execution broadcasts the path table when its measured size allows.
     """
-    entries = small_side(
-        files.select(F.col("line_no").alias("entry_line"), F.col("path").alias("_entry_path"))
-    )
+    entries = files.select(F.col("line_no").alias("entry_line"), F.col("path").alias("_entry_path"))
     return content.join(entries, content["source_file"] == entries["_entry_path"], "inner")
 
 
+def _first_files(files: DataFrame, shown: int = 20) -> tuple[int, str]:
+    """How many different files there are, and the first of them by path with their details."""
+    found = files.select("path", "detail").distinct()
+    count = found.count()
+    first = found.orderBy("path").limit(shown).collect() if count else []
+    more = f"; and {count - shown} more, see the file audit" if count > shown else ""
+    return count, "; ".join(f"{r['path']} ({r['detail']})" for r in first) + more
+
+
 def _fail_on(files: DataFrame, details: Sequence[str], what: str) -> None:
-    """Raise naming the files whose audit detail is one of `details`."""
-    bad = (
-        files.where(F.col("detail").isin(*details))
-        .select("path", "detail")
-        .distinct()
-        .orderBy("path")
-        .limit(10)
-        .collect()
-    )
-    if bad:
-        listed = "; ".join(f"{r['path']} ({r['detail']})" for r in bad)
-        raise InputFileError(f"cannot read {what}: {listed}")
-
-
-def _check_binning_files(files: DataFrame, shown: int = 20) -> None:
-    """Stop on an empty contig map or an empty or malformed summary; warn about
-    missing binning files. One small lookup of the files that are not 'ok'."""
-    problems = (
-        files.where(F.col("status") != "ok")
-        .select("kind", "path", "status", "detail")
-        .distinct()
-        .orderBy("path")
-        .limit(1000)
-        .collect()
+    """Raise if any file's audit detail is one of `details`."""
+    count, listed = _first_files(files.where(F.col("detail").isin(*details)))
+    if count:
+        raise InputFileError(f"cannot read {count} {what} file(s): {listed}")
+
+
+def _check_binning_files(files: DataFrame) -> None:
+    """Stop on an empty contig map or an empty or malformed summary; warn about missing files."""
+    fatal = (F.col("detail") == "zero-byte file") | (
+        (F.col("kind") == "summary") & (F.col("detail") == "line wider than the header")
     )
-    fatal = [
-        r
-        for r in problems
-        if r["detail"] == "zero-byte file"
-        or (r["kind"] == "summary" and r["detail"] == "line wider than the header")
-    ]
-    if fatal:
-        listed = "; ".join(f"{r['path']} ({r['detail']})" for r in fatal[:shown])
-        raise InputFileError(f"cannot read binning file: {listed}")
-    missing = sorted({r["path"] for r in problems if r["status"] == "missing"})
-    if missing:
-        log.warning(
-            "%d binning file(s) not found, read as empty: %s",
-            len(missing),
-            ", ".join(missing[:shown]),
-        )
+    count, listed = _first_files(files.where(fatal))
+    if count:
+        raise InputFileError(f"cannot read {count} binning file(s): {listed}")
+    count, listed = _first_files(files.where(F.col("status") == "missing"))
+    if count:
+        log.warning("%d binning file(s) not found, read as empty: %s", count, listed)
 
 
 def contig2bin_scan(
@@ -369,10 +345,8 @@ def stage_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
     )
     parts = []
     for kind, content in store.contents.items():
-        entries = small_side(
-            files.where(F.col("kind") == kind).select(
-                F.col("line_no").alias("entry_line"), "stage", "kind", F.col("path").alias("_p")
-            )
+        entries = files.where(F.col("kind") == kind).select(
+            F.col("line_no").alias("entry_line"), "stage", "kind", F.col("path").alias("_p")
         )
         lines = content.select("source_file", F.col("line_no").cast("bigint"))
         parts.append(

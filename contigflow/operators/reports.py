@@ -175,7 +175,7 @@ def distinct_contigs_approx(coverage: DataFrame, rsd: float = 0.01) -> DataFrame
     """Per sample: estimated distinct contig names (HyperLogLog++, about 1% error)."""
     from contigflow.functions.tokens import null_if_token
 
-    rows = coverage.select(null_if_token("sample_id").alias("sample_id"), "rname").where(
+    rows = coverage.select(null_if_token("sample_id").alias("sample_id"), null_if_token("rname").alias("rname")).where(
         F.col("sample_id").isNotNull()
     )
     return rows.groupBy("sample_id").agg(

@@ -185,3 +185,20 @@ def test_missing_binning_file_is_warned(spark, caplog):
     with caplog.at_level("WARNING", logger="contigflow"):
         loaders.binning_table(m, store)
     assert "S1_DASTool_summary.tsv" in caplog.text
+
+
+def test_one_empty_summary_among_many_missing_files_stops_the_run(spark):
+    entries = [(i, "st", f"S{i:03}", "BINNING", f"/d/S{i:03}") for i in range(1, 602)]
+    store = make_store(spark, [("/d/S601/S601_DASTool_summary.tsv", 0)])
+    with pytest.raises(loaders.InputFileError, match="S601_DASTool_summary.tsv"):
+        loaders.binning_table(make_manifest(spark, entries), store)
+
+
+def test_binning_files_with_hidden_names_are_read_and_checked(spark):
+    m = make_manifest(spark, [(1, "st", "_S", "BINNING", "/d")])
+    maps, summary = "/d/_S_DASTool_contig2bin.tsv", "/d/_S_DASTool_summary.tsv"
+    store = make_store(spark, [(maps, 9)], c2b=[(maps, 1, "c1", "b1")])
+    assert [r["contig"] for r in loaders.binning_table(m, store).collect()] == ["c1"]
+    with pytest.raises(loaders.InputFileError):
+        loaders.binning_table(m, make_store(spark, [(maps, 9), (summary, 0)]))
+    assert {r["status"] for r in loaders.file_audit(m, store).collect()} == {"error"}
