@@ -39,6 +39,7 @@ PIVOTS = 8
 BITS = 2048
 CROWDED = 256
 BLOCK = 4096
+FILTER_WORDS = 1 << 20
 
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
@@ -350,6 +351,22 @@ def _small_regions(members: DataFrame, words: int, percent: int, most: int) -> t
         members = saved(cells.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "text"), "regions")
 
 
+def _likely(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """`documents` with `likely_listed`, which is true for each row whose doc_id is in `ids` and false for most others.
+
+    It keeps texts that a join would drop out of its shuffle. The ids' hashes
+    are marked in a bitmap of FILTER_WORDS rows of 64 bits at most, however many
+    ids there are, so it can always be broadcast.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    spread = ids.select(word.alias("bitmap_word"), bit.alias("bit"))
+    bitmap = spread.groupBy("bitmap_word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bitmap_bits"))
+    marked = documents.join(F.broadcast(bitmap), word == F.col("bitmap_word"), "left")
+    listed = F.getbit(F.coalesce("bitmap_bits", F.lit(0).cast("long")), bit) == 1
+    return marked.withColumn("likely_listed", listed).drop("bitmap_word", "bitmap_bits")
+
+
 def _all(parts: list[DataFrame]) -> DataFrame:
     """All rows of tables with equal columns."""
     return parts[0] if len(parts) == 1 else parts[0].unionAll(_all(parts[1:]))
@@ -380,7 +397,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, reg
     before = F.lag("doc_id").over(Window.partitionBy("pivot").orderBy("doc_id"))
     regions = connected_components(met.select("doc_id", F.coalesce("other", before).alias("other")))
     regions = _plausible_regions(regions.toDF("doc_id", "region"), named, percent)
-    members = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(regions, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    members = _likely(texts, regions).where("likely_listed").join(regions, "doc_id")
     members, ties = _small_regions(saved(members.select("region", "doc_id", "text"), "members"), words, percent, region_rows)
     links = members.groupBy("region").applyInArrow(_join_region(words, percent), "a long, b long")
     for tie in ties:
@@ -400,5 +418,7 @@ def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     Rows without doc_id stay.
     """
     groups = near_duplicates(documents, words, percent)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    dropped = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    marked = _likely(documents, dropped)
+    doubtful = marked.where("likely_listed").join(dropped, "doc_id", "left_anti")
+    return marked.where("not likely_listed").select(*documents.columns).union(doubtful.select(*documents.columns))
