@@ -2,7 +2,8 @@
 
 A dataset folder holds the raw tables as Parquet (`manifest`, `file_listing`,
 the four content tables, `accession_lines`, `fetch_attempts`). Each job reads
-what it needs and returns a lazy DataFrame; nothing is collected. These are the
+what it needs and returns a DataFrame. Small tables that several steps share, such
+as the file audit, are written to the checkpoint folder on the way. These are the
 entry points a scheduler or notebook calls; the logic lives in
 `contigflow.operators`, `contigflow.plans` and `contigflow.streaming`.
 """
@@ -298,7 +299,13 @@ def bin_score_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bin_link_components(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.bin_link_components(spark, MagInputs(spark, folder).cmap)
+    return diagnostics.bin_link_components(MagInputs(spark, folder).cmap)
+
+
+def bin_depth_outliers(spark: SparkSession, folder: str, limit: float = 0.5) -> DataFrame:
+    """Contigs that may sit in the wrong genome, by their read depth."""
+    m = MagInputs(spark, folder)
+    return diagnostics.bin_depth_outliers(m.coverage, m.cmap, limit)
 
 
 # ------------------------------------------------------------------- reports
@@ -346,7 +353,29 @@ def lineage_depth(spark: SparkSession, folder: str) -> DataFrame:
 
 def mag_table_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled against per-sample abundance: which genomes the choice of mode changes."""
-    return reports.mag_table_diff(mag_table(spark, folder), mag_table_by_sample(spark, folder))
+    m = MagInputs(spark, folder)
+    pooled, by_sample = (mags.prepare_mag_table(m.gtdb, m.coverage, m.binning, mode) for mode in ("pooled", "by_sample"))
+    return reports.mag_table_diff(pooled, _stable(by_sample, "relative_abundance"))
+
+
+def genome_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """One genome for each organism recovered, whatever the number of recoveries."""
+    m = MagInputs(spark, folder)
+    table = mags.prepare_mag_table(m.gtdb, m.coverage, m.binning, mode="pooled")
+    return reports.genome_catalogue(table, mags.sample_abundance(mags.bin_reads(m.coverage, m.cmap)))
+
+
+def sample_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    """Diversity of the genomes recovered in each sample."""
+    return _stable(reports.sample_diversity(sample_abundance(spark, folder)), "shannon", "evenness")
+
+
+def archaeal_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Bacterial and archaeal classification rows of every GTDBTK entry, side by side."""
+    t = _tables(spark, folder)
+    contents = {"bac120": t.gtdb_summaries, "ar53": t.table("gtdb_ar53_summaries")}
+    rows = loaders.marker_set_scan(_manifest(t), t.file_listing, contents)
+    return mags.gtdb_annotations(rows, keep=("entry_line", "marker_set", "line_no"))
 
 
 def genome_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:

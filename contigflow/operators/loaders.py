@@ -16,7 +16,7 @@ Error policy follows the tool outputs' importance:
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,6 +27,7 @@ from contigflow.functions.sqltext import nt as _nt
 from contigflow.functions.tokens import null_if_token
 from contigflow.operators.manifest import MANIFEST_SCAN_SQL, STAGE_PATHS_SQL, stage_filter, stage_paths
 from contigflow.sources.store import KINDS_WITH_OVERFLOW, FileStore
+from contigflow.sources.workspace import saved
 
 COVERAGE_COLUMNS = (
     "sample_id",
@@ -157,14 +158,14 @@ def file_audit(manifest: DataFrame, store: FileStore) -> DataFrame:
     return audited.select("line_no", "kind", "path", "status", "data_rows")
 
 
-def audit_stage_files(manifest: DataFrame, store: FileStore) -> DataFrame:
-    """Every stage path with its audit status, persisted for the run.
+def audit_stage_files(manifest: DataFrame, store: FileStore, with_counts: bool = False) -> DataFrame:
+    """Every stage path with its audit status, written once for the run.
 
-    The table has a row per manifest path, so it is small; persisting it
-    means the listing join and the malformed-file scans run once, however
-    many loaders read through it.
+    The table has a row per manifest path, so it is small; writing it means
+    the listing join and the malformed-file scans run once, however many
+    loaders read through it.
     """
-    return audit_paths(stage_paths(manifest), store, with_counts=False).persist()
+    return saved(audit_paths(stage_paths(manifest), store, with_counts), "file-audit")
 
 
 def _entry_files(
@@ -335,14 +336,40 @@ def gtdb_scan(
     )
 
 
+def marker_set_scan(manifest: DataFrame, listing: DataFrame, contents: Mapping[str, DataFrame]) -> DataFrame:
+    """Classification rows of every GTDBTK entry, one summary file per marker set.
+
+    `contents` maps a marker set ('bac120', 'ar53') to its content table. A file
+    that is missing or empty is skipped and reported; the entry's other one is
+    still read. The rows serve as the MAG table's classification input.
+    """
+    entries = stage_filter(manifest, "GTDBTK").where(F.col("folder").isNotNull())
+    name = F.concat(F.lit("/gtdbtk."), F.col("marker_set"), F.lit(".summary.tsv"))
+    files = entries.select(
+        "line_no", "folder", F.explode(F.array(*[F.lit(m) for m in contents])).alias("marker_set")
+    ).select("line_no", "marker_set", F.concat(F.regexp_replace("folder", "/+$", ""), name).alias("path"))
+    listed = listing.select(F.col("path"), F.col("length").alias("_length"))
+    detail = F.when(F.col("_length").isNull(), "file not found").when(F.col("_length") == 0, "zero-byte file")
+    files = saved(files.join(listed, "path", "left").withColumn("detail", detail), "marker-set-files")
+    count, shown = _first_files(files.where(F.col("detail").isNotNull()))
+    if count:
+        log.warning("%d classification file(s) skipped: %s", count, shown)
+    readable = files.where(F.col("detail").isNull())
+    parts = []
+    for marker_set, content in contents.items():
+        rows = _read_entries(readable.where(F.col("marker_set") == marker_set), content.drop("marker_set"))
+        parts.append(
+            rows.select("entry_line", F.lit(marker_set).alias("marker_set"), F.col("line_no").cast("bigint"), *_text_columns(content, GTDB_COLUMNS))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stage_scan(manifest: DataFrame, store: FileStore) -> DataFrame:
     """Every line of every readable file of every stage, with its entry and kind.
 
     Unreadable files contribute nothing and do not stop this scan.
     """
-    files = audit_paths(stage_paths(manifest), store, with_counts=False).where(
-        F.col("status") == "ok"
-    )
+    files = audit_stage_files(manifest, store).where(F.col("status") == "ok")
     parts = []
     for kind, content in store.contents.items():
         entries = files.where(F.col("kind") == kind).select(

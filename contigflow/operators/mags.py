@@ -27,6 +27,7 @@ from contigflow.functions.sqltext import big, dbl, ranks
 from contigflow.functions.taxonomy import RANK_COLUMNS, lineage_ranks
 from contigflow.functions.tokens import null_if_token
 from contigflow.operators.loaders import LOADER_CTES_SQL
+from contigflow.sources.workspace import saved
 
 MAG_COLUMNS = (
     "mag_id",
@@ -113,25 +114,27 @@ def contig_stats(coverage: DataFrame, by_sample: bool = False) -> DataFrame:
     )
 
 
-def _binned_stats(coverage: DataFrame, cmap: DataFrame, by_sample: bool) -> DataFrame:
-    """Per (sample,) bin and contig: the contig's largest end and its reads,
-    counted once per map row that places the contig in the bin.
+def _pair_counts(cmap: DataFrame) -> DataFrame:
+    """Distinct (contig, bin) pairs with the number of map rows that hold each."""
+    return cmap.groupBy("contig", "bin").agg(F.count(F.lit(1)).alias("times"))
 
-    The join meets per-contig coverage totals with the raw map rows, both
-    partitioned by contig name; the roll-up to (bin, contig) then needs no
-    further shuffle because that partitioning already groups each contig.
+
+def _binned_stats(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
+    """Per bin and contig: the contig's largest end and its reads, counted once
+    per map row that places the contig in the bin.
+
+    The join meets per-contig coverage totals with the distinct map pairs, both
+    partitioned by contig name.
     """
-    stats = contig_stats(coverage, by_sample)
-    joined = stats.join(cmap, stats["rname"] == cmap["contig"], "inner")
-    keys = ["sample_id", "bin", "rname"] if by_sample else ["bin", "rname"]
-    return joined.groupBy(*keys).agg(
-        F.max("max_end").alias("max_end"), F.sum("reads").alias("reads")
+    stats, pairs = contig_stats(coverage), _pair_counts(cmap)
+    return stats.join(pairs, stats["rname"] == pairs["contig"]).select(
+        "bin", "rname", "max_end", (F.col("reads") * F.col("times")).alias("reads")
     )
 
 
 def contig_length(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
     """Each binned contig's length: the largest parsed end position of its rows."""
-    return _binned_stats(coverage, cmap, by_sample=False).select(
+    return _binned_stats(coverage, cmap).select(
         "bin", "rname", F.col("max_end").alias("endpos")
     )
 
@@ -142,7 +145,7 @@ def bin_totals(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
     Sums skip NULLs and give 0 when every value is NULL. A repeated map pair
     counts its contig's reads again but not its length.
     """
-    rows = _binned_stats(coverage, cmap, by_sample=False)
+    rows = _binned_stats(coverage, cmap)
     return rows.groupBy(F.col("bin").alias("mag_id")).agg(
         F.coalesce(F.sum("max_end"), F.lit(0)).cast("bigint").alias("genome_size"),
         F.coalesce(F.sum("reads"), F.lit(0)).cast("bigint").alias("reads"),
@@ -157,12 +160,12 @@ def genome_size(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
 def with_pooled_abundance(totals: DataFrame) -> DataFrame:
     """Add relative_abundance = reads over all binned reads (NULL when that is 0).
 
-    The bin-level rows (one narrow row per bin) are persisted, the total is a
+    The bin-level rows (one narrow row per bin) are written once, the total is a
     distributed sum over them that returns one number, and the division reads
-    the persisted rows: the coverage pipeline runs once and no single task
-    ever holds every bin.
+    the written rows: the coverage pipeline runs once and no single task ever
+    holds every bin.
     """
-    totals = totals.persist()
+    totals = saved(totals, "bin-totals")
     total = totals.agg(F.sum("reads")).first()[0]
     return totals.withColumn(
         "relative_abundance", F.try_divide(F.col("reads"), F.lit(total).cast("bigint"))
@@ -177,12 +180,15 @@ def pooled_abundance(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
 
 
 def bin_reads(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
-    """Reads per (sample_id, bin) over rows with a sample (sample_id, mag_id, reads_in_bin)."""
-    rows = _binned_stats(coverage, cmap, by_sample=True).where(F.col("sample_id").isNotNull())
-    return rows.groupBy("sample_id", F.col("bin").alias("mag_id")).agg(
-        F.coalesce(F.sum("reads"), F.lit(0))
-        .cast("bigint")
-        .alias("reads_in_bin")
+    """Reads per (sample_id, bin) over rows with a sample (sample_id, mag_id, reads_in_bin).
+
+    The sums are grouped anew after the join, so adaptive execution may split a
+    contig name that many samples share.
+    """
+    stats, pairs = contig_stats(coverage, by_sample=True), _pair_counts(cmap)
+    joined = stats.where(F.col("sample_id").isNotNull()).join(pairs, stats["rname"] == pairs["contig"])
+    return joined.groupBy("sample_id", F.col("bin").alias("mag_id")).agg(
+        F.coalesce(F.sum(F.col("reads") * F.col("times")), F.lit(0)).cast("bigint").alias("reads_in_bin")
     )
 
 
@@ -215,21 +221,28 @@ def summed_abundance(shares: DataFrame) -> DataFrame:
 def by_sample_totals(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
     """Per covered bin: genome size and summed per-sample abundance.
 
-    Rows without a sample count toward genome size only; a bin seen only in such
-    rows has NULL abundance.
+    A bin's summed share is linear in its contigs' reads. So each contig gets one
+    weight, its share of each sample's binned reads summed over samples, and only
+    then meets its bins: no (sample, bin) rows are made. Rows without a sample
+    count toward genome size only; a bin seen only in such rows has NULL abundance.
     """
-    rows = _binned_stats(coverage, cmap, by_sample=True)
-    sizes = (
-        rows.groupBy("bin", "rname")
-        .agg(F.max("max_end").alias("len"))
-        .groupBy(F.col("bin").alias("mag_id"))
-        .agg(F.coalesce(F.sum("len"), F.lit(0)).cast("bigint").alias("genome_size"))
+    pairs = saved(_pair_counts(cmap), "contig-bins")
+    placed = pairs.groupBy("contig").agg(F.sum("times").alias("times"))
+    stats = contig_stats(coverage, by_sample=True)
+    stats = stats.join(placed, stats["rname"] == placed["contig"]).select(
+        "sample_id", "contig", "max_end", F.coalesce("reads", F.lit(0)).alias("reads"), "times"
+    )
+    stats = saved(stats, "sample-contigs")
+    in_sample = F.col("sample_id").isNotNull()
+    totals = stats.where(in_sample).groupBy("sample_id").agg(F.sum(F.col("reads") * F.col("times")).alias("binned"))
+    share = F.coalesce(F.try_divide("reads", "binned"), F.lit(0.0))
+    contigs = stats.join(totals, "sample_id", "left").groupBy("contig").agg(
+        F.max("max_end").alias("length"), F.sum(F.when(in_sample, share)).alias("weight")
+    )
+    return pairs.join(contigs, "contig").groupBy(F.col("bin").alias("mag_id")).agg(
+        F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("genome_size"),
+        F.sum(F.col("weight") * F.col("times")).alias("relative_abundance"),
     )
-    reads = rows.where(F.col("sample_id").isNotNull()).groupBy(
-        "sample_id", F.col("bin").alias("mag_id")
-    ).agg(F.coalesce(F.sum("reads"), F.lit(0)).alias("reads_in_bin"))
-    abundance = summed_abundance(sample_abundance(reads))
-    return sizes.join(abundance, "mag_id", "left")
 
 
 # ------------------------------------------------------------ score and taxa

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from contigflow.functions.sqltext import dbl
 from contigflow.functions.taxonomy import RANK_COLUMNS
 from contigflow.operators.mags import MAG_COLUMNS, MAG_CTES_SQL
+from contigflow.sources.workspace import saved
 
 
 def rank_composition(mag_table: DataFrame) -> DataFrame:
@@ -84,20 +85,49 @@ def reference_groups(mag_table: DataFrame) -> DataFrame:
     Abundance sums distinct (mag_id, relative_abundance) pairs so repeated
     classification rows do not inflate it.
     """
-    key = "closest_reference_genome_id"
-    stats = mag_table.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
+    key, ani = "closest_reference_genome_id", "closest_reference_genome_ani"
+    genomes = mag_table.groupBy(key, "mag_id", "relative_abundance").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(ani).alias("low"), F.max(ani).alias("high")
+    )
+    return genomes.groupBy(key).agg(
+        F.sum("rows").alias("rows"),
         F.count_distinct("mag_id").alias("genomes"),
-        F.min("closest_reference_genome_ani").alias("min_ani"),
-        F.max("closest_reference_genome_ani").alias("max_ani"),
+        F.min("low").alias("min_ani"),
+        F.max("high").alias("max_ani"),
+        F.sum("relative_abundance").alias("abundance"),
     )
-    abundance = (
-        mag_table.select(key, "mag_id", "relative_abundance")
-        .distinct()
-        .groupBy(key)
-        .agg(F.sum("relative_abundance").alias("abundance"))
+
+
+def genome_catalogue(mag_table: DataFrame, shares: DataFrame) -> DataFrame:
+    """The best recovered genome for each closest reference genome.
+
+    The representative has the highest bin score, then the larger size, then the
+    smaller name. `samples` counts those where any genome of the group has reads.
+    """
+    key = "closest_reference_genome_id"
+    members = saved(mag_table.select(key, "mag_id", "genome_size", "bin_score").distinct(), "catalogue-members")
+    best = F.min_by(F.struct("mag_id", "genome_size", "bin_score"), F.struct(-F.col("bin_score"), -F.col("genome_size"), F.col("mag_id")))
+    groups = members.groupBy(key).agg(best.alias("best"), F.count_distinct("mag_id").alias("genomes"))
+    seen = shares.where("share > 0").join(members.select(key, "mag_id").distinct(), "mag_id")
+    samples = seen.groupBy(key).agg(F.count_distinct("sample_id").alias("samples"))
+    return groups.join(samples, key, "left").select(
+        key, "best.*", "genomes", F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples")
+    ).select(key, "mag_id", "genome_size", "bin_score", "genomes", "samples")
+
+
+def sample_diversity(shares: DataFrame) -> DataFrame:
+    """Richness, Shannon and Simpson index and evenness of each sample's genomes.
+
+    Only shares above 0 count. A sample without binned reads has richness 0 and
+    no indices; evenness needs two genomes.
+    """
+    present = F.when(F.col("share") > 0, F.col("share"))
+    stats = shares.groupBy("sample_id").agg(
+        F.count(present).alias("richness"),
+        F.sum(present * F.ln(1 / present)).alias("shannon"),
+        (1 - F.sum(present * present)).alias("simpson"),
     )
-    return stats.join(abundance, key)
+    return stats.withColumn("evenness", F.when(F.col("richness") > 1, F.col("shannon") / F.ln("richness")))
 
 
 def lineage_depth(annotations: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from contigflow.operators import accessions as acc
 from contigflow.operators import loaders, mags
-from contigflow.operators.manifest import stage_paths
 from contigflow.sources import sinks
 from contigflow.sources.store import FileStore
 from contigflow.sources.versions import current_version, next_version
@@ -48,14 +47,13 @@ def mag_table_run(
     the counts in `<output>_report`. Each is a versioned folder, so a rerun
     replaces the earlier result atomically.
     """
-    audited = loaders.audit_stage_files(manifest, store)
+    audited = loaders.audit_stage_files(manifest, store, with_counts=True)
     binning = loaders.binning_table(manifest, store, audited)
     coverage = loaders.coverage_scan(manifest, store, audited)
     gtdb = loaders.gtdb_scan(manifest, store, audited=audited)
 
     audit_path = output.rstrip("/") + "_audit"
-    audit = loaders.audit_paths(stage_paths(manifest), store, with_counts=True)
-    audit.select("line_no", "stage", "kind", "path", "status", "detail", "data_rows").write.mode(
+    audited.select("line_no", "stage", "kind", "path", "status", "detail", "data_rows").write.mode(
         "errorifexists"
     ).parquet(next_version(spark, audit_path))
 

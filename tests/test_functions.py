@@ -15,17 +15,15 @@ def _ranks(spark, lineage):
     return df.select(*[ranks[r].alias(r) for r in RANK_COLUMNS]).first().asDict()
 
 
-def test_full_lineage_keeps_single_underscores(spark):
-    got = _ranks(spark, "d__Bacteria;p__Proteobacteria;c__Gamma;o__Entero;f__Enterobacteriaceae;g__Escherichia;s__Escherichia_coli")
-    assert got["Domain"] == "Bacteria"
-    assert got["Genus"] == "Escherichia"
-    assert got["Species"] == "Escherichia_coli"
+def test_each_prefix_names_its_rank(spark):
+    names = ["Archaea", "Thermoproteota", "Nitrososphaeria", "Nitrososphaerales", "UBA_57", "TA-21", "TA-21 sp0254_1"]
+    assert list(_ranks(spark, ";".join(f"{p}__{n}" for p, n in zip("dpcofgs", names))).values()) == names
 
 
-def test_partial_lineage_leaves_absent_ranks_null(spark):
-    got = _ranks(spark, "d__Bacteria;p__Firmicutes;g__Bacillus")
-    assert (got["Domain"], got["Phylum"], got["Genus"]) == ("Bacteria", "Firmicutes", "Bacillus")
-    assert got["Class"] is None and got["Species"] is None
+def test_ranks_may_be_absent_and_in_any_order(spark):
+    got = _ranks(spark, "f__Haloferacaceae;c__Halobacteria")
+    assert {rank for rank, name in got.items() if name is not None} == {"Class", "Family"}
+    assert got["Family"] == "Haloferacaceae"
 
 
 @pytest.mark.parametrize("lineage", [None, "", "NA", "N/A"])
@@ -34,8 +32,8 @@ def test_missing_lineage_gives_seven_nulls(spark, lineage):
 
 
 def test_token_without_separator_is_skipped(spark):
-    got = _ranks(spark, "d__Bacteria;BadToken;g__Genus")
-    assert got["Domain"] == "Bacteria" and got["Genus"] == "Genus"
+    got = _ranks(spark, "Unclassified;o_Halo;o__Halobacteriales")
+    assert [name for name in got.values() if name is not None] == ["Halobacteriales"]
 
 
 def test_last_prefix_wins_and_only_first_separator_splits(spark):

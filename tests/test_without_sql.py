@@ -127,7 +127,7 @@ def test_chain_of_bins_forms_one_component(spark):
     )
     from contigflow.operators.diagnostics import bin_link_components
 
-    got = {r["mag_id"]: (r["component"], r["component_bins"]) for r in bin_link_components(spark, cmap).collect()}
+    got = {r["mag_id"]: (r["component"], r["component_bins"]) for r in bin_link_components(cmap).collect()}
     assert got == {"b1": ("b1", 4), "b2": ("b1", 4), "b3": ("b1", 4), "b4": ("b1", 4), "b9": ("b9", 1)}
 
 
