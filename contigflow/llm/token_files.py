@@ -24,6 +24,7 @@ from contigflow.sources.workspace import saved
 
 #: Data bytes of the four numbers that a control byte describes.
 LENGTHS = np.stack([(np.arange(256) >> shift & 3) + 1 for shift in (0, 2, 4, 6)], axis=1).astype(np.uint8)
+COUNTED_AT_ONCE = 1 << 20
 
 
 def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -55,19 +56,32 @@ def read_definition(tokenizer: str | None) -> str:
         return file.read()
 
 
+def _counted(seen: np.ndarray, documents: list[np.ndarray]) -> np.ndarray:
+    """`seen`, the number of times that each id occurred, with the ids of `documents` added."""
+    if not documents:
+        return seen
+    times = np.bincount(np.concatenate(documents), minlength=len(seen))
+    times[: len(seen)] += seen
+    return times
+
+
 def _tokenize(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents' ids, then the number of times that each id occurred in the task."""
         names, seen = ["doc_id", "ids", "token", "times"], np.zeros(1 << 16, np.int64)
+        uncounted, size = [], 0
         for batch in batches:
             found = []
             for ids in opened(definition).encode(batch.column("text")):
                 ids = np.append(ids, np.uint32(end_id))
-                times = np.bincount(ids, minlength=len(seen))
-                seen = np.pad(seen, (0, len(times) - len(seen))) + times
+                uncounted.append(ids)
+                size += len(ids)
+                if size >= COUNTED_AT_ONCE:
+                    seen, uncounted, size = _counted(seen, uncounted), [], 0
                 found.append(zlib.compress(ids.astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes(), 1))
             none = pa.nulls(len(found), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary()), none, none], names)
+        seen = _counted(seen, uncounted)
         token = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(len(token), pa.int64()), pa.nulls(len(token), pa.binary()), pa.array(token), pa.array(seen[token])], names
