@@ -9,8 +9,8 @@ Error policy follows the tool outputs' importance:
 
 * coverage and classification files that are missing, empty or malformed are
   skipped whole and reported by `file_audit`;
-* a missing binning file contributes no rows, but an empty contig map, or an
-  empty or malformed bin summary, stops the run before anything is computed.
+* a missing binning file contributes no rows, but an empty or malformed contig
+  map or bin summary stops the run before anything is computed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from contigflow.functions.sqltext import nt as _nt
 from contigflow.functions.tokens import null_if_token
 from contigflow.operators.manifest import MANIFEST_SCAN_SQL, STAGE_PATHS_SQL, stage_filter, stage_paths
-from contigflow.sources.store import KINDS_WITH_OVERFLOW, FileStore
+from contigflow.sources.store import FileStore
 from contigflow.sources.workspace import saved
 
 COVERAGE_COLUMNS = (
@@ -72,8 +72,14 @@ def _basename(path: Column) -> Column:
     return F.regexp_extract(path, "[^/]*$", 0)
 
 
-def _text_columns(df: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Columns as text with tokens as NULL; a column the table lacks is NULL."""
+def _text_columns(df: DataFrame, columns: Sequence[str], others: bool = False) -> list[Column]:
+    """Columns as text with tokens as NULL; a column the table lacks is NULL.
+
+    With `others`, the table's other columns follow.
+    """
+    if others:
+        known = {"source_file", "line_no", "overflow", *columns}
+        columns = [*columns, *[c for c in df.columns if c not in known]]
     return [
         (null_if_token(c) if c in df.columns else F.lit(None).cast("string")).alias(c)
         for c in columns
@@ -93,11 +99,10 @@ def audit_paths(paths: DataFrame, store: FileStore, with_counts: bool = True) ->
         F.col("path").alias("_listed"), F.col("length").alias("_length")
     )
     malformed_parts = [
-        store.content(kind)
-        .where(F.col("overflow").isNotNull())
+        content.where(F.col("overflow").isNotNull())
         .select(F.lit(kind).alias("_bad_kind"), F.col("source_file").alias("_bad_path"))
-        for kind in KINDS_WITH_OVERFLOW
-        if kind in store.contents and "overflow" in store.content(kind).columns
+        for kind, content in store.contents.items()
+        if "overflow" in content.columns
     ]
     out = paths.join(listing, paths["path"] == listing["_listed"], "left")
     if malformed_parts:
@@ -197,21 +202,16 @@ def _first_files(files: DataFrame, shown: int = 20) -> tuple[int, str]:
     return count, "; ".join(f"{r['path']} ({r['detail']})" for r in first) + more
 
 
-def _fail_on(files: DataFrame, details: Sequence[str], what: str) -> None:
-    """Raise if any file's audit detail is one of `details`."""
-    count, listed = _first_files(files.where(F.col("detail").isin(*details)))
+def _fail_on_unreadable(files: DataFrame, what: str) -> None:
+    """Raise if any of the files is empty or malformed."""
+    count, listed = _first_files(files.where(F.col("detail").isin("zero-byte file", "line wider than the header")))
     if count:
         raise InputFileError(f"cannot read {count} {what} file(s): {listed}")
 
 
 def _check_binning_files(files: DataFrame) -> None:
-    """Stop on an empty contig map or an empty or malformed summary; warn about missing files."""
-    fatal = (F.col("detail") == "zero-byte file") | (
-        (F.col("kind") == "summary") & (F.col("detail") == "line wider than the header")
-    )
-    count, listed = _first_files(files.where(fatal))
-    if count:
-        raise InputFileError(f"cannot read {count} binning file(s): {listed}")
+    """Stop on an empty or malformed file; warn about missing ones."""
+    _fail_on_unreadable(files, "binning")
     count, listed = _first_files(files.where(F.col("status") == "missing"))
     if count:
         log.warning("%d binning file(s) not found, read as empty: %s", count, listed)
@@ -222,11 +222,11 @@ def contig2bin_scan(
 ) -> DataFrame:
     """Contig-to-bin rows of every BINNING entry: entry_line, line_no, contig, bin.
 
-    A missing map contributes no rows; a zero-byte one stops the run.
+    A missing map contributes no rows; an empty or malformed one stops the run.
     """
     files = _entry_files(manifest, store, "BINNING", "contig2bin", audited)
     if check:
-        _fail_on(files, ["zero-byte file"], "contig-to-bin map")
+        _fail_on_unreadable(files, "contig-to-bin map")
     content = store.content("contig2bin")
     rows = _read_entries(files.where(F.col("status") == "ok"), content)
     return rows.select(
@@ -235,19 +235,20 @@ def contig2bin_scan(
 
 
 def bin_summary_scan(
-    manifest: DataFrame, store: FileStore, audited: DataFrame | None = None, check: bool = True
+    manifest: DataFrame, store: FileStore, audited: DataFrame | None = None, check: bool = True, others: bool = False
 ) -> DataFrame:
     """Bin summary rows of every BINNING entry, as text with tokens as NULL.
 
     A missing summary contributes no rows; an empty or malformed one stops the run.
+    `others` keeps the summaries' other columns as well.
     """
     files = _entry_files(manifest, store, "BINNING", "summary", audited)
     if check:
-        _fail_on(files, ["zero-byte file", "line wider than the header"], "bin summary")
+        _fail_on_unreadable(files, "bin summary")
     content = store.content("summary")
     rows = _read_entries(files.where(F.col("status") == "ok"), content)
     return rows.select(
-        "entry_line", F.col("line_no").cast("bigint"), *_text_columns(content, SUMMARY_COLUMNS)
+        "entry_line", F.col("line_no").cast("bigint"), *_text_columns(content, SUMMARY_COLUMNS, others)
     )
 
 
@@ -297,11 +298,14 @@ def binning_table(manifest: DataFrame, store: FileStore, audited: DataFrame | No
     return matched.unionByName(only_summary)
 
 
-def coverage_scan(manifest: DataFrame, store: FileStore, audited: DataFrame | None = None) -> DataFrame:
+def coverage_scan(
+    manifest: DataFrame, store: FileStore, audited: DataFrame | None = None, others: bool = False
+) -> DataFrame:
     """Coverage rows of every COVERAGE entry whose file is readable.
 
     `sample_id` is the file's own column; the manifest's sample is never attached
     under that name, because its presence switches abundance to per-sample mode.
+    `others` keeps the files' other columns as well.
     """
     files = _entry_files(manifest, store, "COVERAGE", "coverage", audited).where(
         F.col("status") == "ok"
@@ -312,7 +316,7 @@ def coverage_scan(manifest: DataFrame, store: FileStore, audited: DataFrame | No
         "entry_line",
         "source_file",
         F.col("line_no").cast("bigint"),
-        *_text_columns(content, COVERAGE_COLUMNS),
+        *_text_columns(content, COVERAGE_COLUMNS, others),
     )
 
 

@@ -8,7 +8,7 @@ data team lands raw text in before any merge, and it lets every later step be an
 ordinary join or aggregate: a manifest entry "reads" a file by joining its path
 to `source_file`.
 
-`read_delimited` in `contigflow.sources.delimited` builds the same shape from
+`store_from_manifest` in `contigflow.plans.files` builds the same shape from
 real tab-separated files; `SourceTables` reads it from a folder of Parquet
 tables.
 """
@@ -28,9 +28,6 @@ KIND_TABLES: dict[str, str] = {
     "gtdb": "gtdb_summaries",
 }
 
-# Kinds whose rows keep surplus fields of over-wide lines in an `overflow` column.
-KINDS_WITH_OVERFLOW: tuple[str, ...] = ("coverage", "summary")
-
 TABLE_NAMES: tuple[str, ...] = (
     "manifest",
     "coverage",

@@ -8,8 +8,7 @@ import pytest
 
 from contigflow.operators import loaders
 from contigflow.operators.manifest import read_manifest_csv
-from contigflow.plans.run import mag_table_run
-from contigflow.sources.delimited import store_from_folder
+from contigflow.plans.files import mag_table_from_files, store_from_manifest
 
 LINEAGE = "d__Bacteria;p__Proteo;c__Gamma;o__Entero;f__Enterobact;g__{g};s__{s}"
 
@@ -50,11 +49,9 @@ def project(tmp_path):
 
 
 def test_file_to_file_run(spark, project, tmp_path):
-    root, manifest_path = project
-    manifest = read_manifest_csv(spark, manifest_path)
-    store = store_from_folder(spark, root)
+    _, manifest = project
     out = str(tmp_path / "out" / "mags")
-    result = mag_table_run(spark, manifest, store, out, fmt="tsv")
+    result = mag_table_from_files(spark, manifest, out)
     rows = {r["mag_id"]: r.asDict() for r in result.table.collect()}
     assert result.mode == "pooled" and (result.assembled, result.removed) == (2, 0)
     assert rows["bin1"]["genome_size"] == 300 and rows["bin2"]["genome_size"] == 300
@@ -63,7 +60,7 @@ def test_file_to_file_run(spark, project, tmp_path):
     audit = {r["line_no"]: r["status"] for r in spark.read.parquet(result.audit_path).where("kind = 'coverage'").collect()}
     assert audit == {3: "ok", 4: "ok", 5: "error", 6: "missing"}
     first = sorted(map(tuple, result.table.collect()))
-    again = mag_table_run(spark, manifest, store, out, fmt="parquet")
+    again = mag_table_from_files(spark, manifest, out, fmt="parquet")
     assert sorted(map(tuple, again.table.collect())) == first
 
 
@@ -72,11 +69,57 @@ def test_missing_manifest_stops(spark, tmp_path):
         read_manifest_csv(spark, str(tmp_path / "nope.csv")).collect()
 
 
-def test_folder_store_reads_each_kind(spark, project):
-    root, manifest_path = project
-    store = store_from_folder(spark, root)
-    cov = store.content("coverage")
-    assert {"rname", "endpos", "numreads", "meandepth", "startpos", "overflow"} <= set(cov.columns)
-    assert cov.where("overflow is not null").count() == 1
-    m = read_manifest_csv(spark, manifest_path)
-    assert loaders.coverage_scan(m, store).count() == 3
+def loaded(spark, manifest):
+    entries = read_manifest_csv(spark, manifest)
+    return entries, store_from_manifest(spark, entries)
+
+
+def test_only_named_files_are_read(spark, project):
+    root, manifest = project
+    write(f"{root}/S1/other_coverage.tsv", "#rname\tendpos\tnumreads\nc9\t5\t5\n")
+    entries, store = loaded(spark, manifest)
+    coverage = store.content("coverage")
+    assert {"rname", "endpos", "numreads", "meandepth", "startpos", "overflow"} <= set(coverage.columns)
+    assert coverage.where("overflow is not null").count() == 1 and coverage.where("rname = 'c9'").count() == 0
+    assert loaders.coverage_scan(entries, store).count() == 3
+
+
+def test_quoted_and_relative_folders(spark, project, tmp_path):
+    root, _ = project
+    write(f"{root}/a, b/S1_coverage.tsv", '#rname\tendpos\tnumreads\n"c\t1"\t7\t8\n')
+    relative = os.path.relpath(f"{root}/S2")
+    write(str(tmp_path / "m.csv"), f'study_id,sample_id,stage,folder\nst,S1,COVERAGE,"{root}/a, b"\nst,S2,COVERAGE,{relative}\n')
+    entries, store = loaded(spark, str(tmp_path / "m.csv"))
+    rows = {(r.entry_line, r.rname, r.endpos, r.numreads) for r in loaders.coverage_scan(entries, store).collect()}
+    assert rows == {(2, "c\t1", "7", "8"), (3, "c3", "300", "30")}
+
+
+@pytest.mark.parametrize("name", ["S1_DASTool_contig2bin.tsv", "S1_DASTool_summary.tsv"])
+@pytest.mark.parametrize("text", ["", "bin\tbin_score\nbin1\t0.5\tsurplus\n"])
+def test_unreadable_binning_file_stops_the_run(spark, project, tmp_path, name, text):
+    root, manifest = project
+    write(f"{root}/S1/{name}", text)
+    with pytest.raises(loaders.InputFileError, match=name):
+        mag_table_from_files(spark, manifest, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("text", ["", "user_genome\tclassification\nbin1\td__B\tsurplus\n"])
+def test_unreadable_classification_is_skipped(spark, project, text):
+    root, manifest = project
+    write(f"{root}/gtdbtk/gtdbtk.bac120.summary.tsv", text)
+    entries, store = loaded(spark, manifest)
+    assert loaders.gtdb_scan(entries, store).count() == 0
+    status = {r.status for r in loaders.file_audit(entries, store).where("kind = 'gtdb'").collect()}
+    assert status == {"error" if text else "empty"}
+
+
+def test_other_summary_columns_and_summary_without_bin(spark, project):
+    root, manifest = project
+    write(f"{root}/S1/S1_DASTool_summary.tsv", "bin\tscore\nbin1\t100\n")
+    entries, store = loaded(spark, manifest)
+    rows = loaders.bin_summary_scan(entries, store, others=True).collect()
+    assert [(r.bin, r.score, r.bin_score) for r in rows] == [("bin1", "100", None)]
+    write(f"{root}/S1/S1_DASTool_summary.tsv", "name\tscore\nbin1\t100\n")
+    entries, store = loaded(spark, manifest)
+    assert loaders.bin_summary_scan(entries, store).count() == 0
+    assert loaders.binning_table(entries, store).count() == 3
