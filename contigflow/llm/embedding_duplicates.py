@@ -1,12 +1,13 @@
 """Near-duplicate embeddings by NN-descent.
 
-Each vector keeps a short list of its nearest neighbours. Lists start from random
-hyperplane cells and improve by joining neighbours of neighbours. Links of at
-least the wanted cosine tie vectors into components. A vector whose list is full
-of links may have more than the list holds; its list grows to its whole component,
-which is compared block by block and only counted. An audit compares sampled
-vectors with all others; while too many links are missed, the search goes on from
-new cells.
+Equal vectors are tied first; one of them stands for all. Each vector then keeps
+a short list of its nearest neighbours. Lists start from random hyperplane cells
+and improve by joining neighbours of neighbours. Links of at least the wanted
+cosine tie vectors into components. A vector whose list is full of links may have
+more than the list holds. Such vectors search on among themselves, with lists that
+leave out what they are tied to already, until no list is full of links. The links
+of a component are then counted block by block. An audit compares sampled vectors
+with all others; while too many links are missed, the search goes on from new cells.
 """
 
 from __future__ import annotations
@@ -63,24 +64,23 @@ def _cells(bits: int, width: int, seed: int):
                 cell = (side << np.arange(bits)).sum(axis=2)
                 for tree in range(TREES):
                     yield pa.RecordBatch.from_arrays(
-                        [*batch.columns, pa.array(np.full(len(batch), tree)), pa.array(cell[tree])], ["vec_id", "unit", "tree", "cell"]
+                        [*batch.columns, pa.array(np.full(len(batch), tree)), pa.array(cell[tree])], [*batch.schema.names, "tree", "cell"]
                     )
 
     return run
 
 
 def _nearest(table: pa.Table) -> pa.Table:
-    """The nearest neighbours of each vector of a group within the group."""
-    ids, units = table.column("vec_id").to_numpy(), _matrix(table.column("unit"))
+    """The nearest neighbours of each vector of a group within the group, without those of its own component."""
+    ids, of, units = table.column("vec_id").to_numpy(), table.column("component").to_numpy(), _matrix(table.column("unit"))
     near, k = units @ units.T, min(NEIGHBOURS, len(ids) - 1)
-    np.fill_diagonal(near, -2)
+    near[of[:, None] == of] = -2
     top = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.empty((len(ids), 0), int)
     cosine = np.take_along_axis(near, top, axis=1).ravel()
     a, b = np.repeat(ids, k), ids[top.ravel()]
-    if "least" in table.column_names:  # only what improves a list
-        better = cosine > np.repeat(table.column("least").to_numpy(), k)
-        a, b, cosine = a[better], b[better], cosine[better]
-    return pa.table({"a": a, "b": b, "cosine": cosine})
+    least = table.column("least").to_numpy() if "least" in table.column_names else np.full(len(ids), -2.0)
+    better = cosine > np.repeat(least, k)  # only what improves a list
+    return pa.table({"a": a[better], "b": b[better], "cosine": cosine[better]})
 
 
 def _shortened(pairs: DataFrame) -> DataFrame:
@@ -91,10 +91,10 @@ def _shortened(pairs: DataFrame) -> DataFrame:
 def _first_lists(units: DataFrame, count: int, width: int, seed: int) -> DataFrame:
     """Neighbour lists from hyperplane cells; a crowded cell is dealt into groups, differently for each tree."""
     bits = max(1, int(np.ceil(np.log2(max(2, count / CELL)))))
-    placed = units.mapInArrow(_cells(bits, width, seed), "vec_id long, unit binary, tree long, cell long")
-    sizes = units.mapInArrow(_cells(bits, width, seed), "vec_id long, unit binary, tree long, cell long").groupBy("tree", "cell").count()
+    placed = units.mapInArrow(_cells(bits, width, seed), "vec_id long, unit binary, component long, tree long, cell long")
+    sizes = placed.groupBy("tree", "cell").count()
     part = F.pmod(F.xxhash64("vec_id", "tree", F.lit(seed)), F.ceil(F.col("count") / (4 * CELL)))
-    dealt = placed.join(sizes, ["tree", "cell"]).select("vec_id", "unit", "tree", "cell", part.alias("part"))
+    dealt = placed.join(sizes, ["tree", "cell"]).select("vec_id", "unit", "component", "tree", "cell", part.alias("part"))
     return _shortened(dealt.groupBy("tree", "cell", "part").applyInArrow(_nearest, "a long, b long, cosine double"))
 
 
@@ -104,31 +104,32 @@ def _descend(lists: DataFrame, units: DataFrame) -> DataFrame:
     reverse = lists.withColumn("back", back).where(F.col("back") <= NEIGHBOURS).select(F.col("b").alias("hub"), F.col("a").alias("vec_id"))
     members = lists.select(F.col("a").alias("hub"), F.col("b").alias("vec_id")).union(reverse).distinct()
     least = lists.groupBy(F.col("a").alias("vec_id")).agg(F.when(F.count("b") < NEIGHBOURS, -2.0).otherwise(F.min("cosine")).alias("least"))
-    carried = units.join(least, "vec_id", "left").select("vec_id", "unit", F.coalesce("least", F.lit(-2.0)).alias("least"))
+    carried = units.join(least, "vec_id", "left").select("vec_id", "unit", "component", F.coalesce("least", F.lit(-2.0)).alias("least"))
     found = members.join(carried, "vec_id").groupBy("hub").applyInArrow(_nearest, "a long, b long, cosine double")
     return _shortened(lists.select("a", "b", "cosine").union(found))
 
 
 def _count_links(threshold: float):
     def run(table: pa.Table) -> pa.Table:
-        ids, units = table.column("vec_id").to_numpy(), _matrix(table.column("unit"))
+        ids, copies, units = table.column("vec_id").to_numpy(), table.column("copies").to_numpy(), _matrix(table.column("unit"))
         own, first, second = (table.column(c).to_numpy() for c in ("own", "low", "high"))
         here, there = own == first, own == second
         linked = units[here] @ units[there].T >= threshold
         if first[0] == second[0]:
-            return pa.table({"vec_id": ids, "n_links": linked.sum(axis=1) - linked.diagonal()})
-        return pa.table({"vec_id": np.concatenate((ids[here], ids[there])), "n_links": np.concatenate((linked.sum(axis=1), linked.sum(axis=0)))})
+            np.fill_diagonal(linked, False)
+            return pa.table({"vec_id": ids, "n_links": linked @ copies})
+        return pa.table({"vec_id": np.concatenate((ids[here], ids[there])), "n_links": np.concatenate((linked @ copies[there], copies[here] @ linked))})
 
     return run
 
 
 def _all_links(tied: DataFrame, threshold: float) -> DataFrame:
-    """(vec_id, n_links): links of each vector within its component, compared in pairs of blocks."""
+    """(vec_id, n_links): links of each vector with unequal ones of its component, compared in pairs of blocks."""
     sizes = tied.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     dealt = tied.join(sizes, "component").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    pairs = dealt.select("component", "low", "high", "own", "vec_id", "unit").groupBy("component", "low", "high")
+    pairs = dealt.select("component", "low", "high", "own", "vec_id", "copies", "unit").groupBy("component", "low", "high")
     return pairs.applyInArrow(_count_links(threshold), "vec_id long, n_links long").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
@@ -151,6 +152,31 @@ def _missed(tied: DataFrame, threshold: float) -> tuple[float, DataFrame]:
     return (missed or 0) / max(links or 0, 1), found.where("missed").select("a", "b")
 
 
+def _with_components(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    found = vectors.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    return saved(found.withColumn("component", F.coalesce("component", "vec_id")), "tied-vectors")
+
+
+def _ties(tied: DataFrame, width: int, threshold: float, rounds: int, seed: int) -> DataFrame:
+    """(node, component) of the vectors that are tied after one search from new cells.
+
+    `tied` has the components so far. A link that is missing in both its vectors'
+    lists for want of room joins two vectors with full lists, so only these
+    search on. Each time they do, components merge.
+    """
+    groups, searching = tied.where("component <> vec_id").select(F.col("vec_id").alias("node"), "component"), tied.select("vec_id", "unit", "component")
+    while count := searching.count():
+        lists = _first_lists(searching, count, width, seed)
+        for _ in range(rounds):
+            lists = _descend(lists, searching)
+        links = lists.where(F.col("cosine") >= threshold)
+        groups = connected_components(groups.union(links.select("a", "b")))
+        full = links.where(F.col("rank") == NEIGHBOURS).select(F.col("a").alias("vec_id"))
+        searching = searching.select("vec_id", "unit").join(full, "vec_id").join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
+        searching = saved(searching, "full-lists")
+    return groups
+
+
 def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.98, rounds: int = 2, restarts: int = 6) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of each row.
 
@@ -165,24 +191,23 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall:
     """
     units = unit_vectors(embeddings)
     shapes = units.groupBy(F.length("unit").alias("bytes")).count().orderBy(F.desc("count"), "bytes").first()
-    width, count = (shapes["bytes"] // 8, shapes["count"]) if shapes else (1, 0)
+    width = shapes["bytes"] // 8 if shapes else 1
     units = units.where(F.length("unit") == width * 8)
-    ties = None
+    distinct = saved(units.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    tied = distinct.withColumn("component", F.col("vec_id"))
     for start in range(restarts + 1):
-        lists = _first_lists(units, count, width, seed=start)
-        for _ in range(rounds):
-            lists = _descend(lists, units)
-        found = lists.where(F.col("cosine") >= threshold).select("a", "b")
-        ties = found if ties is None else ties.union(found)
-        groups = connected_components(ties).withColumnRenamed("node", "vec_id")
-        tied = saved(units.join(groups, "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id")), "tied-vectors")
+        groups = _ties(tied, width, threshold, rounds, seed=start)
+        tied = _with_components(distinct, groups)
         share, links = _missed(tied, threshold)
         if share <= 1 - recall:
             break
-        ties = ties.union(links)
-    many = tied.join(groups.select("component").distinct(), "component", "left_semi")
-    links = _all_links(many, threshold)
-    group = tied.select("vec_id", "component").join(links, "vec_id", "left")
+        tied = _with_components(distinct, connected_components(groups.union(links)))
+    several = tied.groupBy("component").count().where("count > 1")
+    links = _all_links(tied.join(several, "component", "left_semi"), threshold)
+    linked = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    group = saved(tied.join(links, "vec_id", "left").select("vec_id", "unit", "copies", "component", linked.alias("n_links")), "linked-vectors")
+    copied = group.where("copies > 1").select("unit", "component", "n_links")
+    group = group.where("copies = 1").select("vec_id", "component", "n_links").union(units.join(copied, "unit").select("vec_id", "component", "n_links"))
     vec = F.col("vec_id")
     return (
         embeddings.select(vec.cast("long").alias("vec_id"))
