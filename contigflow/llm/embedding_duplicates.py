@@ -133,23 +133,37 @@ def _all_links(tied: DataFrame, threshold: float) -> DataFrame:
     return pairs.applyInArrow(_count_links(threshold), "vec_id long, n_links long").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
-def _missed(tied: DataFrame, threshold: float) -> tuple[float, DataFrame]:
-    """Share of the sampled vectors' links that cross components, and these links."""
-    sample = tied.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toArrow()
+def _audit(tied: DataFrame, threshold: float, after: int) -> tuple[float, DataFrame | None, int]:
+    """Recall of a sample, the links that it misses, and where the sample ends.
+
+    The sample is what follows `after` in a random order, so that no vector is
+    audited twice. Recall is the mean, over sampled vectors with links, of the
+    share of links that stay within the component. If no vector is left to audit,
+    all links are known. One missed link is returned for each vector and component.
+    """
+    placed = tied.select("vec_id", "unit", "component", F.xxhash64("vec_id").alias("place"))
+    sample = placed.where(F.col("place") > after).orderBy("place").limit(AUDITED).toArrow()
+    if not len(sample):
+        return 1.0, None, after
     ids, of, units = sample.column("vec_id").to_numpy(), sample.column("component").to_numpy(), _matrix(sample.column("unit"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                vec = batch.column("vec_id").to_numpy()
+                vec, component = batch.column("vec_id").to_numpy(), batch.column("component").to_numpy()
                 linked = (units @ _matrix(batch.column("unit")).T >= threshold) & (ids[:, None] != vec)
-                q, row = np.nonzero(linked & (of[:, None] != batch.column("component").to_numpy()))
-                columns = [np.append(ids[q], -1), np.append(vec[row], -1), np.append(np.ones(len(q), int), linked.sum() - len(q))]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.arange(len(q) + 1) < len(q))], ["a", "b", "links", "missed"])
+                missed = linked & (of[:, None] != component)
+                q, row = np.nonzero(missed)
+                one = np.unique(np.stack((q, component[row])), axis=1, return_index=True)[1]
+                none = np.zeros(len(one), int)
+                columns = [np.append(ids, ids[q[one]]), np.append(linked.sum(axis=1), none), np.append(missed.sum(axis=1), none)]
+                other = pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(vec[row[one]])])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), other], ["a", "links", "missed", "b"])
 
-    found = saved(tied.mapInArrow(run, "a long, b long, links long, missed boolean"), "audit")
-    links, missed = found.agg(F.sum("links"), F.sum(F.when(F.col("missed"), F.col("links")))).first()
-    return (missed or 0) / max(links or 0, 1), found.where("missed").select("a", "b")
+    found = saved(tied.mapInArrow(run, "a long, links long, missed long, b long"), "audit")
+    each = found.groupBy("a").agg(F.sum("links").alias("links"), F.sum("missed").alias("missed")).where("links > 0")
+    recall = each.agg(F.avg(1 - F.col("missed") / F.col("links"))).first()[0]
+    return 1.0 if recall is None else recall, found.where("b is not null").select("a", "b"), sample.column("place")[-1].as_py()
 
 
 def _with_components(vectors: DataFrame, groups: DataFrame) -> DataFrame:
@@ -187,7 +201,8 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall:
     linked with nothing. Rows that share a vec_id are one vector. Rows without
     vec_id have no component and are not kept. If the audit finds less than
     `recall` of the links, the search starts again from new cells, up to
-    `restarts` times, keeping all links found.
+    `restarts` times, keeping all links found; each search is audited with other
+    vectors. A RuntimeError tells that the last one still finds too few.
     """
     units = unit_vectors(embeddings)
     shapes = units.groupBy(F.length("unit").alias("bytes")).count().orderBy(F.desc("count"), "bytes").first()
@@ -195,13 +210,16 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall:
     units = units.where(F.length("unit") == width * 8)
     distinct = saved(units.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     tied = distinct.withColumn("component", F.col("vec_id"))
+    audited = -(1 << 63)
     for start in range(restarts + 1):
         groups = _ties(tied, width, threshold, rounds, seed=start)
         tied = _with_components(distinct, groups)
-        share, links = _missed(tied, threshold)
-        if share <= 1 - recall:
+        reached, links, audited = _audit(tied, threshold, audited)
+        if reached >= recall:
             break
         tied = _with_components(distinct, connected_components(groups.union(links)))
+    else:
+        raise RuntimeError(f"the search finds {reached:.3f} of the links after {restarts} restarts, less than {recall}; allow more rounds or restarts")
     several = tied.groupBy("component").count().where("count > 1")
     links = _all_links(tied.join(several, "component", "left_semi"), threshold)
     linked = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
