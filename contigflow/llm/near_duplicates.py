@@ -273,11 +273,13 @@ def _join_region(words: int, percent: int):
 def _measure_region(words: int, percent: int):
     """Each document's place among its region's pivots, for a piece of the region.
 
-    core: it is linked with the largest tied group of pivots. tie: a pivot that it
-    is linked with, or itself. cells: the pivots whose regions it belongs to.
+    core: it is linked with the largest tied group of pivots. tie: the first pivot of
+    that group, another pivot that it is linked with, or itself. cells: the pivots
+    whose regions it belongs to. Pivots are sorted, so all pieces choose the same group.
     """
 
     def run(documents: pa.Table, pivots: pa.Table) -> pa.Table:
+        pivots = pivots.sort_by("doc_id")
         sets = [s for t in (pivots, documents) for batch in t.to_batches() for s in _sets(batch, words)]
         region, k = _Region(sets, percent), len(pivots)
         docs, reach = np.arange(k, len(sets)), 1 - percent / 100 + 1e-9
@@ -289,7 +291,7 @@ def _measure_region(words: int, percent: int):
         linked, far = 100 * shared >= percent * both, 1 - shared / both
         of, row = np.nonzero((far <= far.min(axis=0) + 2 * reach).T)[::-1]
         ids, own = pivots.column("doc_id").to_numpy(), documents.column("doc_id").to_numpy()
-        ties = np.where(linked[main].any(axis=0), ids[main][linked[main].argmax(axis=0)], np.where(linked.any(axis=0), ids[linked.argmax(axis=0)], own))
+        ties = np.where(linked[main].any(axis=0), ids[main][0], np.where(linked.any(axis=0), ids[linked.argmax(axis=0)], own))
         bounds = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(docs)))))
         more = {
             "core": pa.array(linked[main].any(axis=0)),

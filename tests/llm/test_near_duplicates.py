@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from contigflow.llm.near_duplicates import near_duplicates
+import pyarrow as pa
+
+from contigflow.llm.near_duplicates import _measure_region, near_duplicates
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -65,6 +67,16 @@ def test_large_regions_are_split_around_pivots(spark):
     check(spark, made_up_rows(3), 3, 80, region_rows=12)
 
 
+def test_pivots_linked_only_through_a_later_one_are_tied_in_every_piece():
+    words = [f"w{i}" for i in range(20)]
+    texts = {1: ["a", "b", *words[2:]], 2: [*words[:2], "c", "d", *words[4:]], 3: words}
+    rows = [{"doc_id": doc, "text": " ".join(text)} for doc, text in texts.items()]
+    rows += [{"doc_id": 10 + doc, "text": " ".join([*text[:-1], "e"])} for doc, text in texts.items()]
+    for piece, pivots in ((rows[::2], rows[:3]), (rows[1::2], rows[2::-1])):
+        measured = _measure_region(1, 80)(pa.Table.from_pylist(piece), pa.Table.from_pylist(pivots))
+        assert measured.column("tie").to_pylist() == [1] * 3 and all(measured.column("core").to_pylist())
+
+
 def test_repeated_ids_missing_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "a b c d"), (3, None)]
