@@ -4,7 +4,8 @@ A value after a word such as "passphrase:" is cut into words, dates, repeats,
 keyboard walks, sequences and arbitrary characters, so that the number of guesses
 an attacker needs is least. Values that stay costly are secrets; "changeme2024"
 is not. Words are known from the credential values of the whole corpus: what
-recurs in many documents is guessed early.
+recurs in many different values is guessed early. Copies of one value count once,
+so a secret doesn't become known by being copied.
 """
 
 from __future__ import annotations
@@ -129,13 +130,15 @@ def find_secrets(documents: DataFrame, least_cost: float = 10.0, known_words: in
     The counts and the digest are of the fixed patterns; spans lists these and
     the values that take at least 10**`least_cost` guesses, as kind:start:end by
     start. Null reads as empty. The `known_words` most widespread words of all
-    credential values count as known. Other columns are ignored.
+    different credential values count as known. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counts = "doc_id long, n_assign long, n_access long, n_hex long"
     found = saved(texts.mapInArrow(_scan, f"{counts}, spans array<long>, starts array<long>, values array<string>"), "secret-spans")
-    runs = F.array_distinct(F.flatten(F.transform("values", lambda v: F.regexp_extract_all(F.lower(v), F.lit(r"\p{L}{3,32}"), F.lit(0)))))
-    words = found.where(F.size("values") > 0).select(F.explode(runs).alias("word")).groupBy("word").count().where("count > 1")
+    values = found.select(F.explode("values").alias("value"))
+    values = values.select(F.regexp_replace(F.lower("value"), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "").alias("value")).distinct()
+    runs = F.array_distinct(F.regexp_extract_all("value", F.lit(r"\p{L}{3,32}"), F.lit(0)))
+    words = values.select(F.explode(runs).alias("word")).groupBy("word").count().where("count > 1")
     learned = [r.word for r in words.orderBy(F.desc("count"), "word").limit(known_words).collect()]
     ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON, *learned]), 1)}
     return found.mapInArrow(_judge(ranks, least_cost), f"{counts}, base_sha256 string, spans string")
