@@ -33,8 +33,12 @@ KINDS = ("assign", "access", "hex", "costly")
 #: Words that people use in passwords and placeholders everywhere, most common first.
 COMMON = (
     "password pass admin secret test user login welcome changeme example letmein master root guest default hello love monkey dragon "
-    "football baseball shadow sunshine princess summer winter spring autumn computer internet server database token key your here"
+    "football baseball shadow sunshine princess summer winter spring autumn computer internet server database token key your here "
+    "required optional username example placeholder redacted undefined unknown disabled enabled string value none null true false change "
+    "insert replace enter demo sample temp temporary credentials private public session bearer basic email address account name"
 ).split()
+ALPHABETS = ((re.compile(r"[^\W\dA-Z_]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"\d"), 10), (re.compile(r"[^\w.-]"), 33))
+SEPARATORS = "-_."
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv5tgb6yhn7ujm")
 WALKS = {a + b for row in ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
@@ -46,9 +50,12 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
 
     `ranks` numbers known words from 1. Each part costs its own guesses and a
     doubling for where it ends; parts of a kind other than arbitrary characters
-    are at most LONGEST long, so time is linear in the length.
+    are at most LONGEST long, so time is linear in the length. An arbitrary
+    character takes as many guesses as the alphabets that the value uses have
+    characters, and a separator ten.
     """
     low, n = value.lower(), len(value)
+    character = math.log10(max(10, sum(size for used, size in ALPHABETS if used.search(value))))
     best = [0.0] + [math.inf] * n
     walk = same = 1
     ends: dict[int, list[tuple[int, float]]] = {}
@@ -57,7 +64,7 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
             if match:
                 ends.setdefault(match.end(), []).append((start, 4.6 if match.end() - start > 4 else 2.1))
     for end in range(1, n + 1):
-        cost = best[end - 1] + 1.0  # one character, ten guesses
+        cost = best[end - 1] + (1.0 if value[end - 1] in SEPARATORS else character)
         if end > 1:
             walk = walk + 1 if low[end - 2 : end] in WALKS else 1
             same = same + 1 if low[end - 1] == low[end - 2] else 1
