@@ -31,9 +31,9 @@ from contigflow.streaming import coverage as streaming
 STABLE_DIGITS = 12
 
 
-def _stable(df: DataFrame, *columns: str, digits: int = STABLE_DIGITS) -> DataFrame:
+def _stable(df: DataFrame, *columns: str) -> DataFrame:
     def rounded(name: str):
-        text = F.format_string(f"%.{digits - 1}e", F.col(name))
+        text = F.format_string(f"%.{STABLE_DIGITS - 1}e", F.col(name))
         return F.when(F.col(name).isNotNull(), text).cast("double")
 
     return df.withColumns({c: rounded(c) for c in columns})
@@ -432,9 +432,8 @@ def fetch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
     # Durations are whole microseconds, so their mean is kept to the microsecond.
-    return _stable(
-        accessions.fetch_retry_summary(_tables(spark, folder).fetch_attempts), "mean_seconds", digits=6
-    )
+    summary = accessions.fetch_retry_summary(_tables(spark, folder).fetch_attempts)
+    return summary.withColumn("mean_seconds", F.round("mean_seconds", 6))
 
 
 def fetch_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
