@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contigflow.llm import embedding_duplicates, exact_duplicates, mixing, near_duplicates, packing, quality, secrets, sharding, token_files, toxicity
+from contigflow.llm import (
+    byte_pairs,
+    embedding_duplicates,
+    exact_duplicates,
+    fill_in_middle,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    source_divergence,
+    token_files,
+    toxicity,
+)
 from contigflow.sources.workspace import fresh_path
 
 
@@ -64,3 +78,30 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings, whatever their labels."""
     return embedding_duplicates.embedding_duplicates(_table(spark, folder, "embeddings"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of each document's byte-pair ids, and of the text that they decode to."""
+    encoded = byte_pairs.encode_documents(_table(spark, folder, "documents"))
+    decoded = byte_pairs.decode_documents(encoded.withColumn("ids_sha256", F.sha2("ids", 256)))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def fill_in_middle_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of each document's fill-in-the-middle text, its checksum, and that of the text restored from it."""
+    done = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return done.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of each language, how far the others are from it and which words it uses most."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
