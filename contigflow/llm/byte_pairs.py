@@ -137,23 +137,42 @@ class Merges:
         return np.array(ids, np.uint32), np.array(sizes, np.int64)
 
 
-class ByteTokenizer:
-    """Encoder and decoder of whole texts, equal to the tokenizers library with the same definition."""
+class Decoder:
+    """Texts of token ids."""
+
+    def __init__(self, definition: str):
+        model, of = json.loads(definition), byte_characters()
+        table = {i: bytes(of[c] for c in token) for token, i in model["model"]["vocab"].items()}
+        table |= {t["id"]: t["content"].encode() for t in model["added_tokens"]}
+        known = [table.get(i, b"") for i in range(max(table) + 1)]
+        self.sizes = np.array([*map(len, known), 0])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.text = np.frombuffer(b"".join(known), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of `ids`; unknown ids have none, and bytes that aren't UTF-8 become U+FFFD."""
+        parts = []
+        for at in range(0, len(ids), PIECE):
+            known = np.minimum(ids[at : at + PIECE], len(self.sizes) - 1)
+            size = self.sizes[known]
+            total = np.append(0, np.cumsum(size))
+            parts.append(self.text[np.arange(total[-1]) + np.repeat(self.starts[known] - total[:-1], size)].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")
+
+
+class Encoder:
+    """Token ids of whole texts, equal to those of the tokenizers library with the same definition."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         model = json.loads(definition)
-        self.splitter = Tokenizer.from_str(definition).pre_tokenizer
         self.merges = Merges(model["model"]["vocab"], model["model"]["merges"])
         self.added = {t["content"].encode(): t["id"] for t in model["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.find_added = re.compile(b"|".join(map(re.escape, longest_first)) or rb"(?!)").finditer
-        table = {i: content for content, i in (self.merges.tokens | self.added).items()}
-        known = [table.get(i, b"") for i in range(max(table) + 1)]
-        self.sizes = np.array([*map(len, known), 0])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.text = np.frombuffer(b"".join(known), np.uint8)
+        bare = model | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.splitter = Tokenizer.from_str(json.dumps(bare)).pre_tokenizer
         self.kinds = np.zeros(0x110000, np.uint8)
         self.kinds[:128] = [self._kind(chr(c)) for c in range(128)]
         self.up = self.down = np.ones(1, np.uint64)
@@ -291,26 +310,11 @@ class ByteTokenizer:
             ids, bounds = np.concatenate(ids), np.searchsorted(np.concatenate(starts), offsets)
             yield from (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of `ids`; unknown ids have none, and bytes that aren't UTF-8 become U+FFFD."""
-        parts = []
-        for at in range(0, len(ids), PIECE):
-            known = np.minimum(ids[at : at + PIECE], len(self.sizes) - 1)
-            size = self.sizes[known]
-            total = np.append(0, np.cumsum(size))
-            parts.append(self.text[np.arange(total[-1]) + np.repeat(self.starts[known] - total[:-1], size)].tobytes())
-        return b"".join(parts).decode("utf-8", "replace")
-
-
-_opened: dict[str, ByteTokenizer] = {}
-
 
-def opened(definition: str) -> ByteTokenizer:
-    """The tokenizer with this definition, one for each Python worker, so that tasks share what it has learned."""
-    if definition not in _opened:
-        _opened.clear()
-        _opened[definition] = ByteTokenizer(definition)
-    return _opened[definition]
+@lru_cache(1)
+def opened(kind: type[Encoder] | type[Decoder], definition: str) -> Encoder | Decoder:
+    """An encoder or decoder, one for each Python worker, so that tasks share what it has learned."""
+    return kind(definition)
 
 
 def read_definition(tokenizer: str | None) -> str:
@@ -333,7 +337,7 @@ def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> Data
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(start, ROWS)
-                ids = [np.ascontiguousarray(i, "<u4").tobytes() for i in opened(definition).encode(batch.column("text"))]
+                ids = [np.ascontiguousarray(i, "<u4").tobytes() for i in opened(Encoder, definition).encode(batch.column("text"))]
                 counts = pa.array([len(i) // 4 for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
 
@@ -351,7 +355,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(start, ROWS)
-                texts = [opened(definition).decode(np.frombuffer(i or b"", "<u4")) for i in batch.column("ids").to_pylist()]
+                texts = [opened(Decoder, definition).decode(np.frombuffer(i or b"", "<u4")) for i in batch.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(texts, pa.string())], [*others, "text"])
 
     schema = encoded.select(*others, F.lit("").alias("text")).schema

@@ -40,12 +40,12 @@ def test_byte_pairs_equal_the_library(random_texts, monkeypatch):
     for piece, cache in ((1 << 20, 96 << 20), (100, 20_000)):  # also with texts cut often and a cache that overflows
         monkeypatch.setattr(byte_pairs, "PIECE", piece)
         monkeypatch.setattr(byte_pairs, "CACHE_BYTES", cache)
-        tokenizer = byte_pairs.ByteTokenizer(definition)
-        for text, ids in zip(random_texts, tokenizer.encode(pa.array(random_texts, pa.string())), strict=True):
+        encoder, decoder = byte_pairs.Encoder(definition), byte_pairs.Decoder(definition)
+        for text, ids in zip(random_texts, encoder.encode(pa.array(random_texts, pa.string())), strict=True):
             assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
-            assert tokenizer.decode(ids) == (text or "")
+            assert decoder.decode(ids) == (text or "")
     broken = np.array([50256, 1 << 30, *library.encode("日").ids[:1]], np.uint32)
-    assert tokenizer.decode(broken) == library.decode(broken.tolist(), skip_special_tokens=False)
+    assert decoder.decode(broken) == library.decode(broken.tolist(), skip_special_tokens=False)
 
 
 def test_neighbours_fit_if_merging_keeps_them():
