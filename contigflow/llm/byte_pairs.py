@@ -311,7 +311,7 @@ class Encoder:
             yield from (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
 
 
-@lru_cache(1)
+@lru_cache(2)
 def opened(kind: type[Encoder] | type[Decoder], definition: str) -> Encoder | Decoder:
     """An encoder or decoder, one for each Python worker, so that tasks share what it has learned."""
     return kind(definition)
@@ -323,13 +323,14 @@ def read_definition(tokenizer: str | None) -> str:
         return file.read()
 
 
-def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer: str | None = None, with_text: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids) of each row; ids are little-endian unsigned 32-bit integers.
 
     The ids are those of the tokenizers library, without tokens that it would add
-    around a text. Strings of added tokens in a text, such as an end mark, have that token's id. Null
-    reads as empty and has no ids. Rows that share a doc_id or lack one come back
-    once each. Other columns are ignored.
+    around a text. Strings of added tokens in a text, such as an end mark, have that
+    token's id. Null reads as empty and has no ids. Rows that share a doc_id or lack
+    one come back once each. Other columns are ignored. `with_text` adds a column
+    text, decoded from the ids in the same task, to prove that nothing is lost.
     """
     definition = read_definition(tokenizer)
 
@@ -337,13 +338,19 @@ def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> Data
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(start, ROWS)
-                ids = [np.ascontiguousarray(i, "<u4").tobytes() for i in opened(Encoder, definition).encode(batch.column("text"))]
-                counts = pa.array([len(i) // 4 for i in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+                found = [np.ascontiguousarray(i, "<u4") for i in opened(Encoder, definition).encode(batch.column("text"))]
+                columns = {
+                    "doc_id": batch.column("doc_id"),
+                    "n_tokens": pa.array([*map(len, found)], pa.int64()),
+                    "ids": pa.array([i.tobytes() for i in found], pa.binary()),
+                }
+                if with_text:
+                    columns["text"] = pa.array([opened(Decoder, definition).decode(i) for i in found], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = dict(documents.dtypes)["doc_id"]
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary")
+    return texts.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary" + ", text string" * with_text)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -82,9 +82,8 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's byte-pair ids, and of the text that they decode to."""
-    encoded = byte_pairs.encode_documents(_table(spark, folder, "documents"))
-    decoded = byte_pairs.decode_documents(encoded.withColumn("ids_sha256", F.sha2("ids", 256)))
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = byte_pairs.encode_documents(_table(spark, folder, "documents"), with_text=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def fill_in_middle_forms(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,9 @@ def test_encoded_documents_decode_to_their_texts(odd_documents, no_documents):
     assert all(r.n_tokens * 4 == len(r.ids) for r in encoded.collect())
     back = byte_pairs.decode_documents(encoded).collect()
     expected = [(r.doc_id, r.text or "") for r in odd_documents.collect()]
-    assert sorted(((r.doc_id, r.text) for r in back), key=str) == sorted(expected, key=str)
+    at_once = byte_pairs.encode_documents(odd_documents, with_text=True).collect()
+    for rows in (back, at_once):
+        assert sorted(((r.doc_id, r.text) for r in rows), key=str) == sorted(expected, key=str)
     assert byte_pairs.decode_documents(byte_pairs.encode_documents(no_documents)).count() == 0
 
 
