@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contigflow.llm.near_duplicates import likely_listed
 from contigflow.sources.workspace import saved
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -46,7 +47,8 @@ def copy_groups(documents: DataFrame) -> DataFrame:
         "doc_id", "n_chars", "text_sha256", "row", F.coalesce("exact", F.lit("")).alias("exact"), F.col("chunks.id").alias("recipe")
     )
     rank = F.struct("n_chars", (-F.col("doc_id") - 1).alias("order"), (-F.col("row")).alias("row"))
-    groups = named.groupBy("recipe", "exact").agg(F.max(rank).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    # Written before the join, so that adaptive execution can split a large group there.
+    groups = saved(named.groupBy("recipe", "exact").agg(F.max(rank).alias("best"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
     return named.join(groups, ["recipe", "exact"]).select(
         "doc_id",
         (-F.col("best.order") - 1).alias("keep_id"),
@@ -58,11 +60,18 @@ def copy_groups(documents: DataFrame) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """`documents` with one row of each group of equal texts, all columns unchanged."""
-    kept = copy_groups(documents).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), F.col("n_chars").alias("_chars")
-    )
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    marked = documents.withColumns({"_sha": F.sha2(F.regexp_replace(text, SPACES, ""), 256), "_chars": F.length(text), "_id": F.col("doc_id")})
-    same = (marked["_sha"] == kept["_sha"]) & (marked["_chars"] == kept["_chars"]) & marked["_id"].eqNullSafe(kept["_id"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["_sha", "_chars", "_id"]).select(*documents.columns)
+    """`documents` with one row of each group of equal texts, all columns unchanged.
+
+    Only rows that may have a copy are looked up; all others pass without a shuffle.
+    """
+    name = ["doc_id", "n_chars", "text_sha256"]
+    groups = saved(copy_groups(documents).where("group_size > 1").select(F.col("doc_id").cast("long").alias("doc_id"), *name[1:], "kept"), "copies")
+    marked = likely_listed(documents, groups)
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    doubtful = marked.where("listed").withColumns({"n_chars": F.length(text), "text_sha256": F.sha2(F.regexp_replace(text, SPACES, ""), 256)})
+    kept = groups.groupBy(*name).agg(F.bool_or("kept").alias("kept")).select(*[F.col(c).alias(f"of_{c}") for c in name], "kept")
+    same = doubtful["doc_id"].eqNullSafe(kept["of_doc_id"]) & (F.col("n_chars") == F.col("of_n_chars")) & (F.col("text_sha256") == F.col("of_text_sha256"))
+    found = doubtful.join(kept, same, "left")
+    single = found.where("kept is null").select("row.*")
+    stays = found.where("kept").dropDuplicates(name).select("row.*")
+    return marked.where("not listed").select("row.*").union(single).union(stays)

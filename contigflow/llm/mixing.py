@@ -61,8 +61,8 @@ def mix_sources(
     """(doc_id, source, size, source_size, target, taken) of each row; `taken` counts words, repeats included.
 
     A document is taken whole for each complete epoch and once more if it is
-    selected; the last selected document of a source is cut so that the source
-    meets its target to the word. Sizes count words, null texts have none, and
+    selected. The last document of a source is taken or not, whichever ends nearer
+    to the target, so none is ever cut. Sizes count words, null texts have none, and
     null is a source of its own. `quality` is a positive weight; a null one
     counts as 1. Draws depend on seed, doc_id and size only, so reruns agree.
     Other columns are ignored.
@@ -98,27 +98,19 @@ def mix_sources(
     so_far = F.sum("size").over(
         Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ) - F.col("size")
-    edge = planned.where("range = end").withColumn("part", F.greatest(F.lit(0), F.least("size", F.col("gap") - so_far)))
-    edge = edge.select(*columns, F.col("size") * F.col("epochs") + F.col("part"))
+    edge = planned.where("range = end").withColumn("selected", (2 * so_far + F.col("size") <= 2 * F.col("gap")).cast("long"))
+    edge = edge.select(*columns, F.col("size") * (F.col("epochs") + F.col("selected")))
     return whole.union(edge).toDF(*columns, "taken")
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of `documents` as often as it is taken, all columns unchanged.
 
-    A partly taken document keeps its first words. Rows with the same doc_id and
-    size are drawn alike, so which of their texts is taken does not matter for
-    the targets.
+    Rows that share doc_id, source and size are drawn alike: all of them come as
+    often as the one that is taken most.
     """
-    taken = mix_sources(documents, **options)
-    taken = taken.groupBy("doc_id", "source", "size").agg(F.sum("taken").alias("taken"), F.count(F.lit(1)).alias("rows")).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), (F.col("taken") / F.col("rows")).cast("long").alias("_taken")
-    )
-    sized = documents.withColumn("_words", word_count(F.col("text")))
-    same = sized["doc_id"].eqNullSafe(taken["_id"]) & sized["source"].eqNullSafe(taken["_source"]) & (sized["_words"] == taken["_size"])
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    kept = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(kept < F.col("_size"), F.array_join(F.slice(words, F.lit(1), kept.cast("int")), "")).otherwise(F.col("text"))
-    mixed = sized.join(taken, same).where("_taken > 0").withColumn("_copy", F.explode(copies)).withColumn("text", text)
-    return mixed.select(*documents.columns)
+    taken = mix_sources(documents, **options).where("taken > 0")
+    taken = taken.groupBy("doc_id", "source", "size").agg(F.expr("cast(max(taken) div size as int)").alias("times"))
+    rows = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
+    same = rows["doc_id"].eqNullSafe(taken["doc_id"]) & rows["source"].eqNullSafe(taken["source"]) & (rows["size"] == taken["size"])
+    return rows.join(taken, same).select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")

@@ -40,6 +40,7 @@ BITS = 2048
 CROWDED = 256
 BLOCK = 4096
 FILTER_WORDS = 1 << 20
+LOAD = 4096
 
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
@@ -308,16 +309,19 @@ def _measure_region(words: int, percent: int):
 def _small_regions(members: DataFrame, words: int, percent: int, most: int) -> tuple[DataFrame, list[DataFrame]]:
     """`members` (region, doc_id, text) in regions of about `most` rows, and links found on the way.
 
+    A text of more than LOAD bytes counts as several rows, which bounds a task's memory.
+
     Documents that are linked with one group of tied pivots need no comparison
     among themselves. If few others remain, the former are dealt into blocks and
     the others join every block. Else the region is split around its pivots.
     Where all documents are about as far from each other, pivots cannot part
     them; then each pair of blocks becomes a region.
     """
+    load = 1 + F.floor(F.octet_length("text") / LOAD)
     ties: list[DataFrame] = []
     done: list[DataFrame] = []
     while True:
-        large = saved(members.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > most), "large-regions")
+        large = saved(members.groupBy("region").agg(F.sum(load).alias("rows")).where(F.col("rows") > most), "large-regions")
         if large.isEmpty():
             return _all([*done, members]), ties
         done.append(members.join(large, "region", "left_anti"))
@@ -341,7 +345,7 @@ def _small_regions(members: DataFrame, words: int, percent: int, most: int) -> t
             "measured-regions",
         )
         ties.append(measured.select(F.col("doc_id").alias("a"), F.col("tie").alias("b")))
-        others = measured.groupBy("region").agg(F.count_if(~F.col("core")).alias("others"), F.avg(F.size("cells")).alias("spread"))
+        others = measured.groupBy("region").agg(F.sum(F.when(F.col("core"), 0).otherwise(load)).alias("others"), F.avg(F.size("cells")).alias("spread"))
         judged = measured.join(others, "region")
         dense = judged.where(F.col("others") <= most / 2)
         blocked = dense.where("core").unionByName(dense.where("not core").withColumn("block", every))
@@ -353,20 +357,20 @@ def _small_regions(members: DataFrame, words: int, percent: int, most: int) -> t
         members = saved(cells.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "text"), "regions")
 
 
-def _likely(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """`documents` with `likely_listed`, which is true for each row whose doc_id is in `ids` and false for most others.
+def likely_listed(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, row, listed): each row of `documents` as a struct, and whether its doc_id may be among `ids`.
 
-    It keeps texts that a join would drop out of its shuffle. The ids' hashes
-    are marked in a bitmap of FILTER_WORDS rows of 64 bits at most, however many
-    ids there are, so it can always be broadcast.
+    listed is true for each row whose doc_id is in `ids` and false for most others. It
+    keeps texts that a join would drop out of its shuffle. The ids' hashes are
+    marked in a bitmap of FILTER_WORDS rows of 64 bits at most, however many ids
+    there are, so it can always be broadcast.
     """
     place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * FILTER_WORDS))
     word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
-    spread = ids.select(word.alias("bitmap_word"), bit.alias("bit"))
-    bitmap = spread.groupBy("bitmap_word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bitmap_bits"))
-    marked = documents.join(F.broadcast(bitmap), word == F.col("bitmap_word"), "left")
-    listed = F.getbit(F.coalesce("bitmap_bits", F.lit(0).cast("long")), bit) == 1
-    return marked.withColumn("likely_listed", listed).drop("bitmap_word", "bitmap_bits")
+    bitmap = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return marked.select("doc_id", "row", (F.getbit(F.coalesce("bits", F.lit(0).cast("long")), bit) == 1).alias("listed"))
 
 
 def _all(parts: list[DataFrame]) -> DataFrame:
@@ -374,7 +378,7 @@ def _all(parts: list[DataFrame]) -> DataFrame:
     return parts[0] if len(parts) == 1 else parts[0].unionAll(_all(parts[1:]))
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, region_rows: int = 8192) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, region_rows: int = 4096) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each document.
 
     Two documents are linked when their sets of `words`-word shingles have a
@@ -400,8 +404,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, reg
     regions = connected_components(met.select("doc_id", F.coalesce("other", before).alias("other")))
     regions = _plausible_regions(regions.toDF("doc_id", "region"), named, percent)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    members = _likely(texts, regions).where("likely_listed").join(regions, "doc_id")
-    members, ties = _small_regions(saved(members.select("region", "doc_id", "text"), "members"), words, percent, region_rows)
+    members = likely_listed(texts, regions).where("listed").join(regions, "doc_id")
+    members, ties = _small_regions(saved(members.select("region", "doc_id", "row.text"), "members"), words, percent, region_rows)
     links = members.groupBy("region").applyInArrow(_join_region(words, percent), "a long, b long")
     for tie in ties:
         links = links.union(tie)
@@ -421,6 +425,6 @@ def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     groups = near_duplicates(documents, words, percent)
     dropped = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    marked = _likely(documents, dropped)
-    doubtful = marked.where("likely_listed").join(dropped, "doc_id", "left_anti")
-    return marked.where("not likely_listed").select(*documents.columns).union(doubtful.select(*documents.columns))
+    marked = likely_listed(documents, dropped)
+    doubtful = marked.where("listed").join(dropped, "doc_id", "left_anti")
+    return marked.where("not listed").select("row.*").union(doubtful.select("row.*"))

@@ -8,6 +8,7 @@ is encoded once and looked up from then on, which saves most of the work.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 
 from contigflow.llm.words import WORDS, find_words, text_bytes
 
-MOST_WORDS = 3_000_000
+CACHE_BYTES = 64 << 20
 ROWS = 256
 _STOP, _COMMA = 1, 2  # stand for a full stop or comma that ends a word
 _KINDS = WORDS.copy()
@@ -49,19 +50,19 @@ def _part_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class WordTokenizer:
-    """Encoder of whole texts; strings of special tokens in a text are ordinary text."""
+    """Encoder of whole texts, equal to the tokenizers library with the same definition."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         # Lower-case words of letters alone need no clean-up and no splitting.
-        self.plain = Tokenizer.from_str(definition)
-        self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        vocabulary = self.plain.get_vocab()
+        self.plain = normalizers.Sequence([]), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.find_added = re.compile(b"|".join(map(re.escape, added)) or rb"(?!)", re.IGNORECASE).search
+        vocabulary = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
@@ -77,7 +78,9 @@ class WordTokenizer:
         parts, sizes = [], np.zeros(len(words), np.int64)
         if plain.any():
             some = [w for w, p in zip(words, plain) if p]
-            ids = np.array(self.plain.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+            self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.plain
+            ids = np.array(self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+            self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.whole
             sizes[plain] = np.diff(np.flatnonzero(self.word_end[ids]) + 1, prepend=0)
             parts.append(ids)
         if not plain.all():
@@ -111,7 +114,7 @@ class WordTokenizer:
             if data is whole:
                 hashes = ~hashes  # here bytes 1 and 2 are themselves
             distinct, first, row = np.unique(hashes, return_index=True, return_inverse=True)
-            if len(self.hashes) > MOST_WORDS:
+            if 24 * len(self.hashes) + 4 * self.used > CACHE_BYTES:
                 self._forget()
             at = np.searchsorted(self.hashes, distinct)
             new = np.ones(len(distinct), bool)
@@ -125,7 +128,13 @@ class WordTokenizer:
             total = np.concatenate(([0], np.cumsum(size)))
             ids = self.ids[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]
             bounds = total[np.searchsorted(starts, offsets)]
-            yield from (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
+            for a, b, first, last in zip(bounds[:-1], bounds[1:], offsets[:-1], offsets[1:]):
+                # Words are looked up in lower case, but added tokens, such as an end mark, have a case.
+                if self.find_added(whole[first:last]):
+                    text = whole[first:last].tobytes().decode()
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield ids[a:b]
 
 
 def opened(definition: str) -> WordTokenizer:

@@ -12,6 +12,7 @@ ROWS = [
     (5, "one two three four five " * 4000, "s2", 1),
     (5, "one two three four five " * 4000, "s2", 1),
     (None, "no id here", "s3", 2),
+    (7, "end <|endoftext|>mark<|ENDOFTEXT|> <|EndOfText|>", "s3", 4),
     (6, "Über  naïve\tx1 2.5 “quoted”. it's, ok...", "s3", 3),
 ]
 
