@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from contigflow.functions.numeric import to_bigint, to_double
 from contigflow.functions.taxonomy import lineage_ranks, RANK_COLUMNS
 from contigflow.functions.tokens import normalize_nulls
-from contigflow.operators import accessions, diagnostics, loaders, mags, reports
+from contigflow.operators import accessions, communities, diagnostics, loaders, mags, reports
 from contigflow.operators import manifest as man
 from contigflow.plans import run
 from contigflow.sources import sinks
 from contigflow.sources.store import SourceTables
-from contigflow.sources.workspace import fresh_path
+from contigflow.sources.workspace import fresh_path, saved
 from contigflow.streaming import coverage as streaming
 
 
@@ -378,6 +378,56 @@ def archaeal_classification(spark: SparkSession, folder: str) -> DataFrame:
     return mags.gtdb_annotations(rows, keep=("entry_line", "marker_set", "line_no"))
 
 
+def consensus_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """One agreed lineage per genome from its bacterial and archaeal classification rows."""
+    return communities.consensus_lineage(archaeal_classification(spark, folder), RANK_COLUMNS)
+
+
+def sample_mag_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Abundance of every genome in every sample; also written as text to `output` (a fresh folder by default)."""
+    matrix, samples = communities.sample_mag_matrix(sample_abundance(spark, folder))
+    matrix = saved(matrix, "sample-matrix")
+    sinks.write_lines(communities.matrix_lines(matrix, samples), output or fresh_path(spark, "sample_matrix_text"))
+    return matrix
+
+
+def rarefied_richness(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected number of genomes of each sample at equal read depths."""
+    return communities.rarefied_richness(bin_reads(spark, folder))
+
+
+def sample_dissimilarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How different every two samples are in their genera."""
+    return communities.sample_dissimilarity(_genus_shares(spark, folder))
+
+
+def sample_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """All samples in one tree of nearest relatives."""
+    return communities.sample_tree(sample_dissimilarity(spark, folder))
+
+
+def study_group_test(spark: SparkSession, folder: str, permutations: int = 999) -> DataFrame:
+    """Whether samples of a study resemble each other more than those of others.
+
+    A sample belongs to the study that its first manifest line with one names.
+    """
+    genera = saved(_genus_shares(spark, folder), "genus-shares")
+    present = genera.where("abundance > 0").select("sample_id").distinct()
+    listed = manifest_scan(spark, folder).where("study_id is not null")
+    studies = listed.groupBy("sample_id").agg(F.min_by("study_id", "line_no").alias("study_id"))
+    return communities.study_group_test(communities.sample_dissimilarity(genera), studies.join(present, "sample_id"), permutations)
+
+
+def sample_ordination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sample's place on the two axes along which genus composition varies most."""
+    return communities.sample_ordination(_genus_shares(spark, folder))
+
+
+def genus_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which genera rise and fall together across samples."""
+    return communities.genus_associations(_genus_shares(spark, folder))
+
+
 def genome_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.genome_size_quantiles(genome_size(spark, folder))
 
