@@ -222,12 +222,16 @@ def _tie_plausible(percent: int):
     """Tie the documents of two blocks (or one) wherever parity bits allow a link."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
+        table = table.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
         own, ids, sizes = (table.column(c).to_numpy() for c in ("own", "doc_id", "n_shingles"))
         bits = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(len(ids), -1)
+        some = np.ascontiguousarray(bits[:, : bits.shape[1] // 4])  # these rule most pairs out already
         label, there = np.arange(len(ids)), np.flatnonzero(own == table.column("high")[0].as_py())
         for doc in np.flatnonzero(own == table.column("low")[0].as_py()):
-            near = there[label[there] != label[doc]]
+            least, most = np.searchsorted(sizes[there], [-(-sizes[doc] * percent // 100), sizes[doc] * 100 // percent + 1])
+            near = there[least:most]
+            near = near[label[near] != label[doc]]
+            near = near[_plausible(some[doc], some[near], sizes[doc], sizes[near], percent)]
             near = near[_plausible(bits[doc], bits[near], sizes[doc], sizes[near], percent)]
             if len(near):
                 labels = np.unique(np.append(label[near], label[doc]))
@@ -378,7 +382,7 @@ def _all(parts: list[DataFrame]) -> DataFrame:
     return parts[0] if len(parts) == 1 else parts[0].unionAll(_all(parts[1:]))
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, region_rows: int = 4096) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, region_rows: int = 8192) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each document.
 
     Two documents are linked when their sets of `words`-word shingles have a
