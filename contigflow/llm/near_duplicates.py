@@ -41,6 +41,7 @@ CROWDED = 256
 BLOCK = 4096
 FILTER_WORDS = 1 << 20
 LOAD = 4096
+SURPLUS = 1 << 32
 
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
@@ -72,8 +73,11 @@ def _plausible(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray
     return alike & (apart * (100 + percent) <= (sizes + size) * (100 - percent))
 
 
-def _pivot_keys(shingles: np.ndarray, percent: int, lows: np.ndarray) -> np.ndarray:
-    """Keys of which any two similar enough sets share one at least.
+def _pivot_keys(shingles: np.ndarray, percent: int, lows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which any two similar enough sets share one at least, and the kind of each.
+
+    A kind is a size class times SURPLUS, plus the number of that class's keys that
+    the set can do without: it shares more of them than that with each linked set.
 
     In a class of sizes up to L, linked sets differ in at most
     2L(100-p)/(100+p) shingles; with more parts than that, some are equal. A set
@@ -82,7 +86,7 @@ def _pivot_keys(shingles: np.ndarray, percent: int, lows: np.ndarray) -> np.ndar
     these are empty adds its lowest shingles, one more than it can lack in a
     partner; partners that are equal to it in empty parts only do the same.
     """
-    n, keys, hole = len(shingles), [], False
+    n, keys, kinds, hole = len(shingles), [], [], False
     first, last = np.searchsorted(lows, [n, n * 100 // percent], "right") - 1
     low, high = (shingles & _LOW).astype(np.float64), (shingles >> _32).astype(np.float64)
     spread = mix(shingles) >> _32
@@ -93,11 +97,14 @@ def _pivot_keys(shingles: np.ndarray, percent: int, lows: np.ndarray) -> np.ndar
         part = (spread % np.uint64(parts)).astype(np.int64)
         sums = [np.bincount(part, half, parts).astype(np.uint64) for half in (low, high)]
         filled = (sums[0] + sums[1]) > 0
-        hole |= bool(np.sum(~filled) > spare)
+        surplus = spare - int(np.sum(~filled))
+        hole |= surplus < 0
         keys.append(mix(mix(sums[0] + (sums[1] << _32)) + np.uint64(size_class << 32) + np.arange(parts, dtype=np.uint64))[filled])
+        kinds.append(np.full(len(keys[-1]), size_class * SURPLUS + max(surplus, 0)))
     if hole:
         keys.append(mix(shingles[: n - -(-n * percent // 100) + 1]))
-    return np.concatenate(keys)
+        kinds.append(np.zeros(len(keys[-1]), np.int64))
+    return np.concatenate(keys), np.concatenate(kinds)
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -113,7 +120,7 @@ def _key_documents(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lows = _size_classes(1 << 16)
         for batch in batches:
-            sizes, marks, keys, parity = [], [], [], []
+            sizes, marks, keys, kinds, parity = [], [], [], [], []
             for shingles in _sets(batch, words):
                 n = len(shingles)
                 if n * 100 // percent >= lows[-2]:
@@ -121,7 +128,9 @@ def _key_documents(words: int, percent: int):
                 sizes.append(n)
                 parity.append(_parity(shingles).tobytes())
                 marks.append((int(shingles.sum()), int(mix(shingles).sum())) if n else (0, 0))
-                keys.append(_pivot_keys(shingles, percent, lows) if n else np.empty(0, np.uint64))
+                found = _pivot_keys(shingles, percent, lows) if n else (np.empty(0, np.uint64), np.empty(0, np.int64))
+                keys.append(found[0])
+                kinds.append(found[1])
             bounds = np.cumsum([0, *map(len, keys)])
             flat = np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
             mark = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
@@ -133,8 +142,9 @@ def _key_documents(words: int, percent: int):
                     pa.array(mark[:, 1]),
                     pa.array(parity, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *kinds]))),
                 ],
-                ["doc_id", "n_shingles", "mark1", "mark2", "parity", "pivots"],
+                ["doc_id", "n_shingles", "mark1", "mark2", "parity", "pivots", "kinds"],
             )
 
     return run
@@ -218,25 +228,57 @@ class _Region:
                 self.tie(doc, others, self.shared(doc, others))
 
 
+def _unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`label`, in which each row names a row of its group, after joining the groups of a[i] and b[i]."""
+    while len(a):
+        one, two = label[a], label[b]
+        apart = one != two
+        a, b, one, two = a[apart], b[apart], one[apart], two[apart]
+        np.minimum.at(label, np.maximum(one, two), np.minimum(one, two))
+        while not np.array_equal(label, shorter := label[label]):
+            label = shorter
+    return label
+
+
+def _plausible_ties(table: pa.Table, percent: int) -> pa.RecordBatch:
+    """Ties among rows of equal `part`, which come in order of part and size, where parity bits allow a link."""
+    part, sizes, ids = (table.column(c).to_numpy() for c in ("part", "n_shingles", "doc_id"))
+    bits = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(len(ids), -1)
+    ids, doc = np.unique(ids, return_inverse=True)
+    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    place = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(part))))
+    label, row, step = np.arange(len(ids)), np.arange(len(part)), 1
+    while len(row):
+        row = row[row + step < len(part)]
+        row = row[(place[row] == place[row + step]) & (100 * sizes[row] >= percent * sizes[row + step])]
+        new = row[label[doc[row]] != label[doc[row + step]]]
+        apart = np.bitwise_count(bits[new] ^ bits[new + step]).sum(axis=1, dtype=np.int64)
+        new = new[apart * (100 + percent) <= (sizes[new] + sizes[new + step]) * (100 - percent)]
+        label = _unite(label, doc[new], doc[new + step])
+        if step & (step - 1) == 0:  # now and then, leave out the parts whose documents are all tied
+            tied = label[doc]
+            row = row[(np.minimum.reduceat(tied, starts) < np.maximum.reduceat(tied, starts))[place[row]]]
+        step += 1
+    tied = np.flatnonzero(label != np.arange(len(ids)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[label[tied]])], ["a", "b"])
+
+
 def _tie_plausible(percent: int):
-    """Tie the documents of two blocks (or one) wherever parity bits allow a link."""
+    """Ties in a stream of rows that is sorted by part; a part may go on in the next batch."""
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
-        own, ids, sizes = (table.column(c).to_numpy() for c in ("own", "doc_id", "n_shingles"))
-        bits = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(len(ids), -1)
-        some = np.ascontiguousarray(bits[:, : bits.shape[1] // 4])  # these rule most pairs out already
-        label, there = np.arange(len(ids)), np.flatnonzero(own == table.column("high")[0].as_py())
-        for doc in np.flatnonzero(own == table.column("low")[0].as_py()):
-            least, most = np.searchsorted(sizes[there], [-(-sizes[doc] * percent // 100), sizes[doc] * 100 // percent + 1])
-            near = there[least:most]
-            near = near[label[near] != label[doc]]
-            near = near[_plausible(some[doc], some[near], sizes[doc], sizes[near], percent)]
-            near = near[_plausible(bits[doc], bits[near], sizes[doc], sizes[near], percent)]
-            if len(near):
-                labels = np.unique(np.append(label[near], label[doc]))
-                label[np.isin(label, labels)] = labels[0]
-        return pa.table({"a": ids, "b": ids[label]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            part = batch.column("part").to_numpy()
+            cut = int(np.argmax(part == part[-1]))
+            if cut or (held and held[-1].column("part")[-1].as_py() != part[0]):
+                yield _plausible_ties(pa.Table.from_batches([*held, batch.slice(0, cut)]), percent)
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield _plausible_ties(pa.Table.from_batches(held), percent)
 
     return run
 
@@ -252,14 +294,26 @@ def _in_block_pairs(rows: DataFrame, block_rows: int) -> DataFrame:
 def _plausible_regions(regions: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
     """`regions` (doc_id, region), the crowded ones parted by what parity bits rule out.
 
-    A passage that many documents share can tie unlike ones in a long chain. The
-    bits of two documents tell for sure that they are not linked, without their texts.
+    A passage that many documents share can tie unlike ones in a long chain. In a
+    crowded region, each document first leaves out as many of its most common pivots
+    as it can do without: whatever it is linked with still has a rarer one in common.
+    Then only documents with a pivot in common are compared, and the bits of two
+    documents tell for sure that they are not linked, without their texts.
+    A pivot of very many documents is compared in pairs of blocks.
     """
     sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
     crowded = saved(sizes.where(F.col("rows") > CROWDED), "crowded-regions")
-    bits = keyed.select("doc_id", "n_shingles", "parity").join(regions, "doc_id").join(crowded, "region")
-    pairs = _in_block_pairs(bits, BLOCK).select("region", "low", "high", "own", "doc_id", "n_shingles", "parity")
-    ties = pairs.groupBy("region", "low", "high").applyInArrow(_tie_plausible(percent), "a long, b long")
+    listed = saved(regions.join(crowded.select("region"), "region").select("doc_id"), "crowded-documents")
+    named = keyed.join(listed, "doc_id")
+    pivots = named.select("doc_id", F.explode(F.arrays_zip("pivots", "kinds")).alias("key"))
+    pivots = pivots.select("doc_id", F.col("key.pivots").alias("region"), F.col("key.kinds").alias("kind"))
+    shared = pivots.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    common = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("rows"), "region"))
+    rare = pivots.join(saved(shared, "shared-pivots"), "region").withColumn("place", common).where(F.col("place") > F.col("kind") % SURPLUS)
+    met = _in_block_pairs(rare, BLOCK).where(f"low < high or rows <= {BLOCK}")
+    parts = met.select("doc_id", F.xxhash64("region", "low", "high").alias("part"))
+    rows = parts.join(named.select("doc_id", "n_shingles", "parity"), "doc_id")
+    ties = rows.repartition("part").sortWithinPartitions("part", "n_shingles").mapInArrow(_tie_plausible(percent), "a long, b long")
     parted = connected_components(ties).toDF("doc_id", "region")
     return saved(regions.join(crowded, "region", "left_anti").select("doc_id", "region").union(parted), "plausible-regions")
 
@@ -395,7 +449,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, reg
     """
     keyed = saved(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-            _key_documents(words, percent), "doc_id long, n_shingles long, mark1 long, mark2 long, parity binary, pivots array<long>"
+            _key_documents(words, percent), "doc_id long, n_shingles long, mark1 long, mark2 long, parity binary, pivots array<long>, kinds array<long>"
         ),
         "pivots",
     )

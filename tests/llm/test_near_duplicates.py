@@ -7,6 +7,7 @@ import re
 
 import pyarrow as pa
 
+from contigflow.llm import near_duplicates as module
 from contigflow.llm.near_duplicates import _measure_region, near_duplicates
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -67,6 +68,15 @@ def test_large_regions_are_split_around_pivots(spark):
     check(spark, made_up_rows(3), 3, 80, region_rows=12)
 
 
+def test_crowded_regions_are_parted_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(module, "CROWDED", 2)
+    monkeypatch.setattr(module, "BLOCK", 8)
+    rng = random.Random(4)
+    passages = [" ".join(f"p{rng.randrange(900)}" for _ in range(30)) for _ in range(3)]
+    rows = [(doc, f"{text or ''} {passages[doc % 3] if doc % 5 else ''}") for doc, text in made_up_rows(5)]
+    check(spark, rows, 3, 80)
+
+
 def test_pivots_linked_only_through_a_later_one_are_tied_in_every_piece():
     words = [f"w{i}" for i in range(20)]
     texts = {1: ["a", "b", *words[2:]], 2: [*words[:2], "c", "d", *words[4:]], 3: words}
