@@ -411,11 +411,27 @@ def study_group_test(spark: SparkSession, folder: str, permutations: int = 999)
 
     A sample belongs to the study that its first manifest line with one names.
     """
+    genera, studies = _genera_and_studies(spark, folder)
+    return communities.study_group_test(communities.sample_dissimilarity(genera), studies, permutations)
+
+
+def _genera_and_studies(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     genera = saved(_genus_shares(spark, folder), "genus-shares")
     present = genera.where("abundance > 0").select("sample_id").distinct()
     listed = manifest_scan(spark, folder).where("study_id is not null")
     studies = listed.groupBy("sample_id").agg(F.min_by("study_id", "line_no").alias("study_id"))
-    return communities.study_group_test(communities.sample_dissimilarity(genera), studies.join(present, "sample_id"), permutations)
+    return genera, studies.join(present, "sample_id")
+
+
+def differential_genera(spark: SparkSession, folder: str) -> DataFrame:
+    """Which genera differ in abundance between studies."""
+    return _stable(communities.differential_genera(*_genera_and_studies(spark, folder)), "h")
+
+
+def genome_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """How completely and how deeply each sample covers each genome."""
+    m = MagInputs(spark, folder)
+    return _stable(reports.genome_detection(m.coverage, m.cmap), "covered_fraction", "mean_depth", "abundance")
 
 
 def sample_ordination(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contigflow.functions.sqltext import dbl
+from contigflow.functions.numeric import to_bigint, to_double
+from contigflow.functions.sqltext import big, dbl
 from contigflow.functions.taxonomy import RANK_COLUMNS
 from contigflow.operators.mags import MAG_COLUMNS, MAG_CTES_SQL
 from contigflow.sources.workspace import saved
@@ -237,6 +238,33 @@ def depth_quantiles_approx(coverage: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
+
+def genome_detection(coverage: DataFrame, cmap: DataFrame) -> DataFrame:
+    """How much of each genome a sample covers, how deeply, and its share of the sample's depth.
+
+    Tells presence from stray reads: a genome that is there is covered over most of
+    its length. Depth doesn't favour large genomes as read counts do. Each contig counts
+    once per sample, with its largest values, so repeated files and map pairs change nothing.
+    abundance sums to 1 over a sample's genomes; rows without a sample are left out.
+    """
+    length, covered, depth = to_bigint("endpos"), to_bigint("covbases"), to_double("meandepth")
+    contigs = coverage.where("sample_id is not null").groupBy("sample_id", "rname").agg(
+        F.max(length).alias("length"),
+        F.max(F.when(covered >= 0, covered)).alias("covered"),
+        F.max(F.when((depth >= 0) & (depth < float("inf")), depth)).alias("depth"),
+    )
+    pairs = cmap.select(F.col("contig").alias("rname"), F.col("bin").alias("mag_id")).distinct()
+    deep = F.when(F.col("depth").isNotNull(), F.col("length"))
+    genomes = contigs.where("length > 0").join(pairs, "rname").groupBy("sample_id", "mag_id").agg(
+        (F.sum(F.least(F.coalesce("covered", F.lit(0)), "length")) / F.sum("length")).alias("covered_fraction"),
+        F.try_divide(F.sum(F.col("depth") * F.col("length")), F.sum(deep)).alias("mean_depth"),
+    )
+    genomes = saved(genomes, "covered-genomes")
+    totals = genomes.groupBy("sample_id").agg(F.sum("mean_depth").alias("total"))
+    share = F.try_divide("mean_depth", "total").alias("abundance")
+    return genomes.join(totals, "sample_id").select("sample_id", "mag_id", "covered_fraction", "mean_depth", share)
+
+
 # ------------------------------------------------------ expected-result SQL
 # The exact reports stated as SQL after the MAG CTEs.
 
@@ -260,6 +288,20 @@ SELECT rank, lineage, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT mag_
 FROM lv GROUP BY rank, lineage
 """
 
+GENOME_DETECTION_SQL = MAG_CTES_SQL + f""",
+longest AS (
+  SELECT sample_id, rname, max({big('endpos')}) AS length, max({big('covbases')}) FILTER ({big('covbases')} >= 0) AS covered,
+         max({dbl('meandepth')}) FILTER ({dbl('meandepth')} >= 0 AND {dbl('meandepth')} < 'inf'::DOUBLE) AS depth
+  FROM covs WHERE sample_id IS NOT NULL GROUP BY sample_id, rname HAVING max({big('endpos')}) > 0
+),
+genomes AS (
+  SELECT sample_id, bin AS mag_id, sum(least(coalesce(covered, 0), length)) / sum(length) AS covered_fraction,
+         sum(depth * length) / sum(length) FILTER (depth IS NOT NULL) AS mean_depth
+  FROM longest JOIN (SELECT DISTINCT contig, bin FROM cmap) ON contig = rname GROUP BY sample_id, bin
+)
+SELECT *, mean_depth / nullif(sum(mean_depth) OVER (PARTITION BY sample_id), 0) AS abundance FROM genomes
+"""
+
 SAMPLE_GENUS_ABUNDANCE_SQL = MAG_CTES_SQL + """,
 genera AS (SELECT DISTINCT mag_id, "Genus" FROM ann WHERE "Genus" IS NOT NULL)
 SELECT s.sample_id, g."Genus", CAST(count(*) AS BIGINT) AS genomes, sum(s.share) AS abundance_raw
