@@ -41,6 +41,7 @@ CROWDED = 256
 BLOCK = 4096
 FILTER_WORDS = 1 << 20
 LOAD = 4096
+ROWS = 1024
 SURPLUS = 1 << 32
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -119,7 +120,7 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 def _key_documents(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lows = _size_classes(1 << 16)
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, len(whole), ROWS)):
             sizes, marks, keys, kinds, parity = [], [], [], [], []
             for shingles in _sets(batch, words):
                 n = len(shingles)
@@ -304,7 +305,8 @@ def _plausible_regions(regions: DataFrame, keyed: DataFrame, percent: int) -> Da
     sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
     crowded = saved(sizes.where(F.col("rows") > CROWDED), "crowded-regions")
     listed = saved(regions.join(crowded.select("region"), "region").select("doc_id"), "crowded-documents")
-    named = keyed.join(listed, "doc_id")
+    # The few others that come along share no pivot with these; they are left out at the end.
+    named = likely_listed(keyed, listed).where("listed").select("row.*")
     pivots = named.select("doc_id", F.explode(F.arrays_zip("pivots", "kinds")).alias("key"))
     pivots = pivots.select("doc_id", F.col("key.pivots").alias("region"), F.col("key.kinds").alias("kind"))
     shared = pivots.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
@@ -314,7 +316,7 @@ def _plausible_regions(regions: DataFrame, keyed: DataFrame, percent: int) -> Da
     parts = met.select("doc_id", F.xxhash64("region", "low", "high").alias("part"))
     rows = parts.join(named.select("doc_id", "n_shingles", "parity"), "doc_id")
     ties = rows.repartition("part").sortWithinPartitions("part", "n_shingles").mapInArrow(_tie_plausible(percent), "a long, b long")
-    parted = connected_components(ties).toDF("doc_id", "region")
+    parted = connected_components(ties).toDF("doc_id", "region").join(listed, "doc_id", "left_semi")
     return saved(regions.join(crowded, "region", "left_anti").select("doc_id", "region").union(parted), "plausible-regions")
 
 
