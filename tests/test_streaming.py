@@ -68,6 +68,24 @@ def test_bin_read_totals_from_stream(spark, tmp_path):
     assert got == {"bin1": (4, 2), "bin2": (2, 1)}
 
 
+def test_contig_map_is_read_once_however_many_batches_arrive(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [rows_for(f"/d/{k}.tsv", 2, T0, T0) for k in range(4)])
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "contig string, bin string, pairs bigint"
+    pairs = spark.createDataFrame([("c0", "bin1", 1), ("c1", "bin1", 1), ("c2", "bin2", 1)], schema).mapInArrow(count, schema)
+    partials = str(tmp_path / "partials")
+    streams.bin_reads_stream(stream(spark, landing), pairs, partials, str(tmp_path / "ckpt")).awaitTermination()
+    assert read.value == 3
+    assert [tuple(r)[:3] for r in streams.bin_reads_totals(spark, partials).collect()] == [("bin1", 4, 2)]
+
+
 def test_lateness_uses_earlier_arrivals_only(spark):
     day = dt.timedelta(days=1)
     rows = (
