@@ -68,3 +68,12 @@ def test_both_marker_sets_are_read_and_unreadable_files_skipped(spark):
     }
     got = loaders.marker_set_scan(manifest, listing, contents).select("entry_line", "marker_set", "line_no", "user_genome", "classification")
     assert {tuple(r) for r in got.collect()} == {(2, "bac120", 2, "x", "d__B"), (2, "ar53", 2, "x", None), (2, "ar53", 3, "z", "d__A")}
+
+
+def test_name_collisions_count_distinct_files_of_repeated_names_only(spark):
+    rows = [("a", "f1", "S1"), ("a", "f1", "S1"), ("b", "f1", "S1"), ("b", "f2", "NA"), ("b", "f2", "s1"), ("c", "f2", "S1"), ("B", "f1", "S1")]
+    found = diagnostics.contig_name_collisions(spark.createDataFrame(rows, "rname string, source_file string, sample_id string"))
+    assert [tuple(r) for r in found.collect()] == [("b", 2, 2, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The rows multiplied for the distinct counts (Expand) are those left after names on one line are dropped.
+    assert 0 < plan.index("Expand") < plan.index("Window")
