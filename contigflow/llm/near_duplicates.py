@@ -306,7 +306,7 @@ def _plausible_regions(regions: DataFrame, keyed: DataFrame, percent: int) -> Da
     crowded = saved(sizes.where(F.col("rows") > CROWDED), "crowded-regions")
     listed = saved(regions.join(crowded.select("region"), "region").select("doc_id"), "crowded-documents")
     # The few others that come along share no pivot with these; they are left out at the end.
-    named = likely_listed(keyed, listed).where("listed").select("row.*")
+    named = only_likely(keyed, listed).select("row.*")
     pivots = named.select("doc_id", F.explode(F.arrays_zip("pivots", "kinds")).alias("key"))
     pivots = pivots.select("doc_id", F.col("key.pivots").alias("region"), F.col("key.kinds").alias("kind"))
     shared = pivots.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
@@ -417,6 +417,16 @@ def _small_regions(members: DataFrame, words: int, percent: int, most: int) -> t
         members = saved(cells.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "text"), "regions")
 
 
+def _marked(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """(doc_id, row, listed) as for `likely_listed`; an inner join leaves out the rows whose word of the bitmap is empty."""
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    bitmap = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", how)
+    return marked.select("doc_id", "row", (F.getbit(F.coalesce("bits", F.lit(0).cast("long")), bit) == 1).alias("listed"))
+
+
 def likely_listed(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """(doc_id, row, listed): each row of `documents` as a struct, and whether its doc_id may be among `ids`.
 
@@ -425,12 +435,12 @@ def likely_listed(documents: DataFrame, ids: DataFrame) -> DataFrame:
     marked in a bitmap of FILTER_WORDS rows of 64 bits at most, however many ids
     there are, so it can always be broadcast.
     """
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * FILTER_WORDS))
-    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
-    bitmap = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return marked.select("doc_id", "row", (F.getbit(F.coalesce("bits", F.lit(0).cast("long")), bit) == 1).alias("listed"))
+    return _marked(documents, ids, "left")
+
+
+def only_likely(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, row) of the rows that `likely_listed` lists; most others are dropped before anything is made of them."""
+    return _marked(documents, ids, "inner").where("listed").select("doc_id", "row")
 
 
 def _all(parts: list[DataFrame]) -> DataFrame:
@@ -464,7 +474,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, reg
     regions = connected_components(met.select("doc_id", F.coalesce("other", before).alias("other")))
     regions = _plausible_regions(regions.toDF("doc_id", "region"), named, percent)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    members = likely_listed(texts, regions).where("listed").join(regions, "doc_id")
+    members = only_likely(texts, regions).join(regions, "doc_id")
     members, ties = _small_regions(saved(members.select("region", "doc_id", "row.text"), "members"), words, percent, region_rows)
     links = members.groupBy("region").applyInArrow(_join_region(words, percent), "a long, b long")
     for tie in ties:

@@ -8,7 +8,7 @@ import re
 import pyarrow as pa
 
 from contigflow.llm import near_duplicates as module
-from contigflow.llm.near_duplicates import _measure_region, near_duplicates
+from contigflow.llm.near_duplicates import _measure_region, near_duplicates, only_likely
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -96,3 +96,12 @@ def test_repeated_ids_missing_ids_and_empty_table(spark):
         for d, n, c in [(1, 1, 1), (1, 1, 1), (2, 1, 1), (None, 1, None), (3, 0, 3)]
     )
     assert near_duplicates(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_rows_that_are_not_listed_never_pass_the_join(spark, capsys):
+    documents = spark.range(20000).selectExpr("id AS doc_id", "'text' AS text")
+    likely = only_likely(documents, documents.where("doc_id % 1000 = 7").select("doc_id"))
+    found = {r.doc_id for r in likely.collect()}
+    assert {d for d in range(20000) if d % 1000 == 7} <= found and len(found) < 40
+    likely.explain()
+    assert "LeftOuter" not in capsys.readouterr().out
