@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contigflow.llm.tokens import close_tokenizer
 from contigflow.llm.words import mix, shingle_hashes
 from contigflow.operators.components import connected_components
 from contigflow.sources.workspace import saved
@@ -42,6 +43,7 @@ BLOCK = 4096
 FILTER_WORDS = 1 << 20
 LOAD = 4096
 ROWS = 1024
+AT_ONCE = 1 << 18
 SURPLUS = 1 << 32
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -119,6 +121,7 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 
 def _key_documents(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        close_tokenizer()
         lows = _size_classes(1 << 16)
         for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, len(whole), ROWS)):
             sizes, marks, keys, kinds, parity = [], [], [], [], []
@@ -178,19 +181,31 @@ class _Region:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.percent, self.sizes = percent, np.array([len(s) for s in sets])
         self.bounds = np.cumsum([0, *self.sizes])
-        self.tokens = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
-        self.seen = np.zeros(self.tokens.max(initial=0) + 1, bool)
+        known = np.concatenate(sets)
+        known.sort()
+        known = known[np.append(True, known[1:] != known[:-1])]
+        self.tokens = np.empty(self.bounds[-1], np.int32)
+        for start, own in zip(self.bounds, sets):
+            self.tokens[start : start + len(own)] = np.searchsorted(known, own)
+        self.seen = np.zeros(len(known), bool)
         self.label = np.arange(len(sets))
         self.parity = np.stack([_parity(s) for s in sets])
 
     def shared(self, doc: int, others: np.ndarray) -> np.ndarray:
-        """Number of shingles that `doc` has in common with each of `others`."""
+        """Number of shingles that `doc` has in common with each of `others`, whose sets are read about AT_ONCE shingles at a time."""
         own = self.tokens[self.bounds[doc] : self.bounds[doc + 1]]
         self.seen[own] = True
         sizes = self.sizes[others]
-        starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-        at = np.arange(sizes.sum()) + np.repeat(self.bounds[others] - starts, sizes)
-        counts = np.add.reduceat(self.seen[self.tokens[at]], starts, dtype=np.int64)
+        ends = np.cumsum(sizes)
+        counts = np.empty(len(others), np.int64)
+        first = 0
+        while first < len(others):
+            done = ends[first] - sizes[first]
+            last = max(first + 1, int(np.searchsorted(ends, done + AT_ONCE, "right")))
+            starts = ends[first:last] - sizes[first:last] - done
+            at = np.arange(ends[last - 1] - done) + np.repeat(self.bounds[others[first:last]] - starts, sizes[first:last])
+            counts[first:last] = np.add.reduceat(self.seen[self.tokens[at]], starts, dtype=np.int64)
+            first = last
         self.seen[own] = False
         return counts
 
@@ -323,8 +338,7 @@ def _plausible_regions(regions: DataFrame, keyed: DataFrame, percent: int) -> Da
 def _join_region(words: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         docs = table.column("doc_id").to_numpy()
-        sets = [s for batch in table.to_batches() for s in _sets(batch, words)]
-        region = _Region(sets, percent)
+        region = _Region([s for batch in table.to_batches() for s in _sets(batch, words)], percent)
         region.join(np.arange(len(docs)))
         return pa.table({"a": docs, "b": docs[region.label]})
 

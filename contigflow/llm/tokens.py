@@ -143,3 +143,8 @@ def opened(definition: str) -> WordTokenizer:
         _opened.clear()
         _opened[definition] = WordTokenizer(definition)
     return _opened[definition]
+
+
+def close_tokenizer() -> None:
+    """Free what `opened` keeps in this Python worker, for tasks that need the memory and no tokenizer."""
+    _opened.clear()

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contigflow.llm.labelled import held_out, training_rows
+from contigflow.llm.tokens import close_tokenizer
 from contigflow.llm.words import LOWER, WORDS, find_words, mix, text_bytes
 from contigflow.sources.workspace import saved
 
@@ -123,6 +124,7 @@ def text_margins(column: pa.Array, model: Model) -> np.ndarray:
 
 def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of labelled texts with its neighbours, once per text."""
+    close_tokenizer()
     for batch in batches:
         column, labels = batch.column("text"), batch.column("label").to_numpy()
         for start in range(0, len(column), 256):
@@ -272,6 +274,7 @@ def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.
     model = train_toxicity(saved(training_rows(documents, labels, "toxic", 3, 1, sample_rows), "toxicity-sample"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        close_tokenizer()
         for batch in batches:
             yield batch.filter(pa.array(model.score(text_margins(batch.column("text"), model)) < threshold))
 

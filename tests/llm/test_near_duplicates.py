@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
 from contigflow.llm import near_duplicates as module
+from contigflow.llm import tokens
 from contigflow.llm.near_duplicates import _measure_region, near_duplicates, only_likely
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -105,3 +108,20 @@ def test_rows_that_are_not_listed_never_pass_the_join(spark, capsys):
     assert {d for d in range(20000) if d % 1000 == 7} <= found and len(found) < 40
     likely.explain()
     assert "LeftOuter" not in capsys.readouterr().out
+
+
+def test_a_regions_memory_stays_near_the_size_of_its_sets():
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(0, 1 << 63, 5000, dtype=np.uint64)) for _ in range(200)]
+    tracemalloc.start()
+    region = module._Region(sets, 80)
+    region.distances(0, np.arange(200))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 28 * sum(map(len, sets))
+    assert len(region.shared(0, np.arange(0))) == 0
+
+
+def test_a_worker_frees_the_tokenizer_of_earlier_tasks():
+    tokens._opened["{}"] = object()
+    assert list(module._key_documents(3, 90)(iter([]))) == [] and not tokens._opened
