@@ -28,7 +28,7 @@ from contigflow.sources.workspace import saved
 
 SCALE = 1_000_000_000
 BLOCK = 8192
-PIECE = 16 << 20
+PIECE = 2 << 20  # counting a piece takes about 25 times its size in memory
 LETTERS = np.zeros(256, np.uint8)
 LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 

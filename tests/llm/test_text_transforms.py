@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -146,6 +147,20 @@ def test_divergence_equals_a_plain_version(spark, no_documents, monkeypatch):
     assert source_divergence.source_divergence(no_documents.selectExpr("*", "'en' as lang")).count() == 0
 
 
+def test_counting_terms_needs_little_memory_for_large_batches():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(50_000)]
+    texts = [" ".join(rng.choices(words, k=2000)) for _ in range(1400)]
+    names = pa.array(["en"] * len(texts))
+    batch = pa.RecordBatch.from_arrays([names, names, pa.array(texts)], ["lang", "source", "text"])
+    tracemalloc.start()
+    counted = sum(pa.compute.sum(found.column("count")).as_py() for found in source_divergence._count_terms(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 2000 * len(texts)
+    assert peak < 100 << 20
+
+
 def test_weights_are_exact_for_large_counts():
     counts = np.array([0, 10**12, 123_456_789_012])
     total, terms = 5 * 10**12 + 7, 10**8
