@@ -76,7 +76,7 @@ def _plausible(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray
     return alike & (apart * (100 + percent) <= (sizes + size) * (100 - percent))
 
 
-def _pivot_keys(shingles: np.ndarray, percent: int, lows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pivot_keys(shingles: np.ndarray, percent: int, lows: np.ndarray, fewest: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which any two similar enough sets share one at least, and the kind of each.
 
     A kind is a size class times SURPLUS, plus the number of that class's keys that
@@ -88,21 +88,27 @@ def _pivot_keys(shingles: np.ndarray, percent: int, lows: np.ndarray) -> tuple[n
     parts tell nothing, so there are some parts to spare. A set in which even
     these are empty adds its lowest shingles, one more than it can lack in a
     partner; partners that are equal to it in empty parts only do the same.
+
+    `fewest` leaves out the lowest keys of each class, as many as the set can do
+    without. The highest key that two linked sets share stays in both of them.
     """
     n, keys, kinds, hole = len(shingles), [], [], False
     first, last = np.searchsorted(lows, [n, n * 100 // percent], "right") - 1
     low, high = (shingles & _LOW).astype(np.float64), (shingles >> _32).astype(np.float64)
     spread = mix(shingles) >> _32
     for size_class in range(first, last + 1):
-        apart = 2 * (int(lows[size_class + 1]) - 1) * (100 - percent) // (100 + percent)
+        largest = int(lows[size_class + 1]) - 1
+        apart = 2 * largest * (100 - percent) // (100 + percent)
         spare = 3 + apart // 10 if apart else 0
         parts = apart + 1 + spare
         part = (spread % np.uint64(parts)).astype(np.int64)
         sums = [np.bincount(part, half, parts).astype(np.uint64) for half in (low, high)]
         filled = (sums[0] + sums[1]) > 0
-        surplus = spare - int(np.sum(~filled))
+        own_apart = (n + min(largest, n * 100 // percent)) * (100 - percent) // (100 + percent)
+        surplus = parts - 1 - own_apart - int(np.sum(~filled))
         hole |= surplus < 0
-        keys.append(mix(mix(sums[0] + (sums[1] << _32)) + np.uint64(size_class << 32) + np.arange(parts, dtype=np.uint64))[filled])
+        found = mix(mix(sums[0] + (sums[1] << _32)) + np.uint64(size_class << 32) + np.arange(parts, dtype=np.uint64))[filled]
+        keys.append(np.sort(found)[max(surplus, 0) :] if fewest else found)
         kinds.append(np.full(len(keys[-1]), size_class * SURPLUS + max(surplus, 0)))
     if hole:
         keys.append(mix(shingles[: n - -(-n * percent // 100) + 1]))
@@ -119,60 +125,72 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[a:b])
 
 
-def _key_documents(words: int, percent: int):
+def _size_documents(words: int):
+    """Number of shingles, two checksums of them and their parity bits, for each document."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         close_tokenizer()
-        lows = _size_classes(1 << 16)
         for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, len(whole), ROWS)):
-            sizes, marks, keys, kinds, parity = [], [], [], [], []
+            sizes, marks, parity = [], [], []
             for shingles in _sets(batch, words):
-                n = len(shingles)
-                if n * 100 // percent >= lows[-2]:
-                    lows = _size_classes(4 * n)
-                sizes.append(n)
+                sizes.append(len(shingles))
                 parity.append(_parity(shingles).tobytes())
-                marks.append((int(shingles.sum()), int(mix(shingles).sum())) if n else (0, 0))
-                found = _pivot_keys(shingles, percent, lows) if n else (np.empty(0, np.uint64), np.empty(0, np.int64))
-                keys.append(found[0])
-                kinds.append(found[1])
-            bounds = np.cumsum([0, *map(len, keys)])
-            flat = np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
+                marks.append((int(shingles.sum()), int(mix(shingles).sum())) if len(shingles) else (0, 0))
             mark = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(mark[:, 0]),
-                    pa.array(mark[:, 1]),
-                    pa.array(parity, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *kinds]))),
-                ],
-                ["doc_id", "n_shingles", "mark1", "mark2", "parity", "pivots", "kinds"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(mark[:, 0]), pa.array(mark[:, 1]), pa.array(parity, pa.binary())],
+                ["doc_id", "n_shingles", "mark1", "mark2", "parity"],
             )
 
     return run
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key_documents(words: int, percent: int, fewest: bool = False):
+    """(doc_id, pivot, kind) of each document's pivots, as `_pivot_keys` gives them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        close_tokenizer()
+        lows = _size_classes(1 << 16)
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, len(whole), ROWS)):
+            keys, kinds = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            counts = np.zeros(len(batch), np.int64)
+            for row, shingles in enumerate(_sets(batch, words)):
+                n = len(shingles)
+                if n * 100 // percent >= lows[-2]:
+                    lows = _size_classes(4 * n)
+                if n:
+                    found, kind = _pivot_keys(shingles, percent, lows, fewest)
+                    keys.append(found)
+                    kinds.append(kind)
+                    counts[row] = len(found)
+            docs = np.repeat(batch.column("doc_id").to_numpy(), counts)
+            columns = [docs, np.concatenate(keys).view(np.int64), np.concatenate(kinds)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "pivot", "kind"])
+
+    return run
+
+
+def _meet(words: int, percent: int):
     """Tie documents that share a pivot within a batch; only one of them goes on with it."""
-    for batch in batches:
-        pivots = batch.column("pivots")
-        doc = np.repeat(batch.column("doc_id").to_numpy(), np.diff(pivots.offsets.to_numpy()))
-        key = pivots.flatten().to_numpy()
-        order = np.argsort(key, kind="stable")
-        key, doc = key[order], doc[order]
-        first = np.ones(len(key), bool)
-        first[1:] = key[1:] != key[:-1]
-        tied = np.unique(np.stack((doc[~first], doc[np.flatnonzero(~first) - 1])), axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate((key[first], tied[0]))),
-                pa.array(np.concatenate((doc[first], tied[0]))),
-                pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(tied[1])]),
-            ],
-            ["pivot", "doc_id", "other"],
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _key_documents(words, percent, fewest=True)(batches):
+            doc, key = (batch.column(c).to_numpy() for c in ("doc_id", "pivot"))
+            order = np.argsort(key, kind="stable")
+            key, doc = key[order], doc[order]
+            first = np.ones(len(key), bool)
+            first[1:] = key[1:] != key[:-1]
+            tied = np.unique(np.stack((doc[~first], doc[np.flatnonzero(~first) - 1])), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate((key[first], tied[0]))),
+                    pa.array(np.concatenate((doc[first], tied[0]))),
+                    pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(tied[1])]),
+                ],
+                ["pivot", "doc_id", "other"],
+            )
+
+    return run
 
 
 class _Region:
@@ -307,7 +325,7 @@ def _in_block_pairs(rows: DataFrame, block_rows: int) -> DataFrame:
     return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
 
-def _plausible_regions(regions: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+def _plausible_regions(regions: DataFrame, texts: DataFrame, sized: DataFrame, words: int, percent: int) -> DataFrame:
     """`regions` (doc_id, region), the crowded ones parted by what parity bits rule out.
 
     A passage that many documents share can tie unlike ones in a long chain. In a
@@ -321,15 +339,13 @@ def _plausible_regions(regions: DataFrame, keyed: DataFrame, percent: int) -> Da
     crowded = saved(sizes.where(F.col("rows") > CROWDED), "crowded-regions")
     listed = saved(regions.join(crowded.select("region"), "region").select("doc_id"), "crowded-documents")
     # The few others that come along share no pivot with these; they are left out at the end.
-    named = only_likely(keyed, listed).select("row.*")
-    pivots = named.select("doc_id", F.explode(F.arrays_zip("pivots", "kinds")).alias("key"))
-    pivots = pivots.select("doc_id", F.col("key.pivots").alias("region"), F.col("key.kinds").alias("kind"))
-    shared = pivots.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    keyed = only_likely(texts, listed).select("row.*").mapInArrow(_key_documents(words, percent), "doc_id long, region long, kind long")
+    shared = keyed.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("region"))).where("rows > 1")
     common = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("rows"), "region"))
-    rare = pivots.join(saved(shared, "shared-pivots"), "region").withColumn("place", common).where(F.col("place") > F.col("kind") % SURPLUS)
+    rare = shared.withColumn("place", common).where(F.col("place") > F.col("kind") % SURPLUS)
     met = _in_block_pairs(rare, BLOCK).where(f"low < high or rows <= {BLOCK}")
     parts = met.select("doc_id", F.xxhash64("region", "low", "high").alias("part"))
-    rows = parts.join(named.select("doc_id", "n_shingles", "parity"), "doc_id")
+    rows = parts.join(sized.select("doc_id", "n_shingles", "parity"), "doc_id")
     ties = rows.repartition("part").sortWithinPartitions("part", "n_shingles").mapInArrow(_tie_plausible(percent), "a long, b long")
     parted = connected_components(ties).toDF("doc_id", "region").join(listed, "doc_id", "left_semi")
     return saved(regions.join(crowded, "region", "left_anti").select("doc_id", "region").union(parted), "plausible-regions")
@@ -457,6 +473,13 @@ def only_likely(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _marked(documents, ids, "inner").where("listed").select("doc_id", "row")
 
 
+def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `documents` whose doc_id is not among `ids`; few others are shuffled. Rows without doc_id stay."""
+    marked = likely_listed(documents, ids)
+    doubtful = marked.where("listed").join(ids, "doc_id", "left_anti")
+    return marked.where("not listed").select("row.*").union(doubtful.select("row.*"))
+
+
 def _all(parts: list[DataFrame]) -> DataFrame:
     """All rows of tables with equal columns."""
     return parts[0] if len(parts) == 1 else parts[0].unionAll(_all(parts[1:]))
@@ -473,30 +496,27 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, reg
     document and come back once per row. A row without doc_id is returned with
     its size and no component. Other columns are ignored.
     """
-    keyed = saved(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-            _key_documents(words, percent), "doc_id long, n_shingles long, mark1 long, mark2 long, parity binary, pivots array<long>, kinds array<long>"
-        ),
-        "pivots",
-    )
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Pivots take more room than texts, so they are made anew where they are needed, not kept.
+    sized = saved(texts.mapInArrow(_size_documents(words), "doc_id long, n_shingles long, mark1 long, mark2 long, parity binary"), "sizes")
     mark = ["n_shingles", "mark1", "mark2"]
-    named = keyed.where("doc_id is not null and n_shingles > 0")
+    named = sized.where("doc_id is not null and n_shingles > 0")
     equal = named.groupBy(*mark).agg(F.min("doc_id").alias("doc"))
-    met = named.join(equal.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "pivots")
-    met = met.mapInArrow(_meet, "pivot long, doc_id long, other long")
+    copies = saved(named.join(equal, mark).where("doc_id <> doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b")), "copies")
+    texts = texts.where("doc_id is not null")
+    spared = copies.select(F.col("a").alias("doc_id")).distinct().join(equal.select(F.col("doc").alias("doc_id")), "doc_id", "left_anti")
+    met = _without(texts, saved(spared, "spared-copies")).mapInArrow(_meet(words, percent), "pivot long, doc_id long, other long")
     before = F.lag("doc_id").over(Window.partitionBy("pivot").orderBy("doc_id"))
     regions = connected_components(met.select("doc_id", F.coalesce("other", before).alias("other")))
-    regions = _plausible_regions(regions.toDF("doc_id", "region"), named, percent)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    regions = _plausible_regions(regions.toDF("doc_id", "region"), texts, named, words, percent)
     members = only_likely(texts, regions).join(regions, "doc_id")
     members, ties = _small_regions(saved(members.select("region", "doc_id", "row.text"), "members"), words, percent, region_rows)
     links = members.groupBy("region").applyInArrow(_join_region(words, percent), "a long, b long")
     for tie in ties:
         links = links.union(tie)
-    copies = named.join(equal, mark).select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
     found = connected_components(links.union(copies))
     return (
-        keyed.select("doc_id", "n_shingles")
+        sized.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
@@ -509,6 +529,4 @@ def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     groups = near_duplicates(documents, words, percent)
     dropped = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    marked = likely_listed(documents, dropped)
-    doubtful = marked.where("listed").join(dropped, "doc_id", "left_anti")
-    return marked.where("not listed").select("row.*").union(doubtful.select("row.*"))
+    return _without(documents, dropped)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pyarrow as pa
 from contigflow.llm import near_duplicates as module
 from contigflow.llm import tokens
 from contigflow.llm.near_duplicates import _measure_region, near_duplicates, only_likely
+from contigflow.sources.workspace import checkpoint_root
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -125,3 +127,26 @@ def test_a_regions_memory_stays_near_the_size_of_its_sets():
 def test_a_worker_frees_the_tokenizer_of_earlier_tasks():
     tokens._opened["{}"] = object()
     assert list(module._key_documents(3, 90)(iter([]))) == [] and not tokens._opened
+
+
+def test_barely_linked_sets_share_a_pivot_when_each_leaves_out_what_it_can():
+    rng = np.random.default_rng(7)
+    lows = module._size_classes(1 << 16)
+    for size in (9, 45, 90, 180, 400, 900, 1800):
+        for apart in (size // 9, size // 5):  # 80 of 100 shingles in common: one set lacks some of the other's, or each has its own
+            own = rng.integers(0, 1 << 63, size + apart, dtype=np.uint64)
+            one, other = own[:size], own[apart:] if apart == size // 9 else own[: size - apart]
+            assert 100 * len(np.intersect1d(one, other)) >= 80 * len(np.union1d(one, other))
+            fewest = [module._pivot_keys(np.sort(s), 80, lows, fewest=True)[0] for s in (one, other)]
+            assert len(np.intersect1d(*fewest))
+            assert len(fewest[0]) <= len(module._pivot_keys(np.sort(one), 80, lows)[0])
+
+
+def test_kept_files_take_less_room_than_the_texts(spark):
+    rng = random.Random(8)
+    rows = [(doc, " ".join(f"w{rng.randrange(10**5)}" for _ in range(400))) for doc in range(400)]
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    assert near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count() == len(rows)
+    kept = sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before)
+    assert kept < 0.5 * sum(len(text) for _, text in rows)
