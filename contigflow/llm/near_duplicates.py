@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from contigflow.llm.tokens import close_tokenizer
 from contigflow.llm.words import mix, shingle_hashes
+from contigflow.llm.workers import tidy
 from contigflow.operators.components import connected_components
 from contigflow.sources.workspace import saved
 
@@ -128,6 +129,7 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 def _size_documents(words: int):
     """Number of shingles, two checksums of them and their parity bits, for each document."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         close_tokenizer()
         for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, len(whole), ROWS)):
@@ -137,8 +139,9 @@ def _size_documents(words: int):
                 parity.append(_parity(shingles).tobytes())
                 marks.append((int(shingles.sum()), int(mix(shingles).sum())) if len(shingles) else (0, 0))
             mark = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
+            ids = batch.column("doc_id").take(pa.array(np.arange(len(batch))))  # a copy, as the column itself keeps the texts in memory
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(mark[:, 0]), pa.array(mark[:, 1]), pa.array(parity, pa.binary())],
+                [ids, pa.array(sizes, pa.int64()), pa.array(mark[:, 0]), pa.array(mark[:, 1]), pa.array(parity, pa.binary())],
                 ["doc_id", "n_shingles", "mark1", "mark2", "parity"],
             )
 
@@ -148,6 +151,7 @@ def _size_documents(words: int):
 def _key_documents(words: int, percent: int, fewest: bool = False):
     """(doc_id, pivot, kind) of each document's pivots, as `_pivot_keys` gives them."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         close_tokenizer()
         lows = _size_classes(1 << 16)
@@ -173,6 +177,7 @@ def _key_documents(words: int, percent: int, fewest: bool = False):
 def _meet(words: int, percent: int):
     """Tie documents that share a pivot within a batch; only one of them goes on with it."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _key_documents(words, percent, fewest=True)(batches):
             doc, key = (batch.column(c).to_numpy() for c in ("doc_id", "pivot"))
@@ -300,6 +305,7 @@ def _plausible_ties(table: pa.Table, percent: int) -> pa.RecordBatch:
 def _tie_plausible(percent: int):
     """Ties in a stream of rows that is sorted by part; a part may go on in the next batch."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -325,6 +331,19 @@ def _in_block_pairs(rows: DataFrame, block_rows: int) -> DataFrame:
     return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
 
+def _telling_pivots(keyed: DataFrame) -> DataFrame:
+    """(doc_id, region, rows) of the rarer common pivots in `keyed` (doc_id, region, kind); rows: how many documents have it.
+
+    Similar documents have many pivots in common. Pivots of the same documents
+    become one, so that these meet once and not once for each pivot.
+    """
+    pivot = Window.partitionBy("region")
+    counted = keyed.withColumns({"rows": F.count(F.lit(1)).over(pivot), "holders": F.bit_xor(F.xxhash64("doc_id")).over(pivot)})
+    common = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("rows"), "region"))
+    rare = counted.where("rows > 1").repartition("doc_id").withColumn("place", common).where(F.col("place") > F.col("kind") % SURPLUS)
+    return rare.select("doc_id", F.xxhash64("rows", "holders").alias("region"), "rows").distinct()
+
+
 def _plausible_regions(regions: DataFrame, texts: DataFrame, sized: DataFrame, words: int, percent: int) -> DataFrame:
     """`regions` (doc_id, region), the crowded ones parted by what parity bits rule out.
 
@@ -340,10 +359,7 @@ def _plausible_regions(regions: DataFrame, texts: DataFrame, sized: DataFrame, w
     listed = saved(regions.join(crowded.select("region"), "region").select("doc_id"), "crowded-documents")
     # The few others that come along share no pivot with these; they are left out at the end.
     keyed = only_likely(texts, listed).select("row.*").mapInArrow(_key_documents(words, percent), "doc_id long, region long, kind long")
-    shared = keyed.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("region"))).where("rows > 1")
-    common = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy(F.desc("rows"), "region"))
-    rare = shared.withColumn("place", common).where(F.col("place") > F.col("kind") % SURPLUS)
-    met = _in_block_pairs(rare, BLOCK).where(f"low < high or rows <= {BLOCK}")
+    met = _in_block_pairs(_telling_pivots(keyed), BLOCK).where(f"low < high or rows <= {BLOCK}")
     parts = met.select("doc_id", F.xxhash64("region", "low", "high").alias("part"))
     rows = parts.join(sized.select("doc_id", "n_shingles", "parity"), "doc_id")
     ties = rows.repartition("part").sortWithinPartitions("part", "n_shingles").mapInArrow(_tie_plausible(percent), "a long, b long")

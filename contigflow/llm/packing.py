@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from contigflow.llm.token_files import read_definition
 from contigflow.llm.tokens import opened
+from contigflow.llm.workers import tidy
 from contigflow.sources.workspace import saved
 
 ISLANDS = 3
@@ -139,6 +140,7 @@ def place_pieces(pieces: DataFrame, size: int, block_rows: int = 4000) -> DataFr
 
 
 def _cut(definition: str, end_id: int, size: int, with_ids: bool):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from contigflow.llm.labelled import held_out, training_rows
 from contigflow.llm.tokens import close_tokenizer
 from contigflow.llm.words import LOWER, WORDS, find_words, mix, text_bytes
+from contigflow.llm.workers import tidy
 from contigflow.sources.workspace import saved
 
 WIDTH = 24  # letters of a word that are compared at once; longer words are cut into overlapping parts
@@ -122,6 +123,7 @@ def text_margins(column: pa.Array, model: Model) -> np.ndarray:
     return np.concatenate([np.empty(0, np.float32), *out]).astype(np.float64)
 
 
+@tidy
 def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of labelled texts with its neighbours, once per text."""
     close_tokenizer()
@@ -226,6 +228,7 @@ def train_toxicity(rows: DataFrame, words: int = 8000, seed: int = 3) -> Model:
         good = _as_codes(others)
         model = fit_words(np.concatenate([bad, good]), np.arange(len(bad) + len(good)) < len(bad), seed)
 
+        @tidy
         def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 margin = model.margins(_as_codes(batch.column("word").to_pylist()))
@@ -234,6 +237,7 @@ def train_toxicity(rows: DataFrame, words: int = 8000, seed: int = 3) -> Model:
         hard = clean.mapInArrow(margins, "word binary, margin double").where("margin > -0.9").orderBy(F.desc("margin"), "word")
         others = list(dict.fromkeys(others + [bytes(r.word) for r in hard.limit(words // 3).collect()]))
 
+    @tidy
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(text_margins(batch.column("text"), model)), batch.column("label")], ["margin", "label"])
@@ -246,6 +250,7 @@ def train_toxicity(rows: DataFrame, words: int = 8000, seed: int = 3) -> Model:
 def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score) of each row: how likely its text is labelled toxic. Null reads as empty."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = model.score(text_margins(batch.column("text"), model))
@@ -273,6 +278,7 @@ def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.
     """The rows of `documents` that score below `threshold`, all columns unchanged."""
     model = train_toxicity(saved(training_rows(documents, labels, "toxic", 3, 1, sample_rows), "toxicity-sample"))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         close_tokenizer()
         for batch in batches:

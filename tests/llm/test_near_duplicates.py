@@ -142,6 +142,15 @@ def test_barely_linked_sets_share_a_pivot_when_each_leaves_out_what_it_can():
             assert len(fewest[0]) <= len(module._pivot_keys(np.sort(one), 80, lows)[0])
 
 
+def test_documents_meet_once_however_many_pivots_they_share(spark):
+    held = [(doc, pivot, 0) for docs, pivots in (((1, 2), range(20)), ((2, 3, 4), range(20, 25)), ((5,), range(25, 30))) for doc in docs for pivot in pivots]
+    rows = module._telling_pivots(spark.createDataFrame(held, "doc_id long, region long, kind long")).collect()
+    met = {}
+    for row in rows:
+        met.setdefault((row.region, row.rows), []).append(row.doc_id)
+    assert sorted((rows, sorted(docs)) for (_, rows), docs in met.items()) == [(2, [1, 2]), (3, [2, 3, 4])]
+
+
 def test_kept_files_take_less_room_than_the_texts(spark):
     rng = random.Random(8)
     rows = [(doc, " ".join(f"w{rng.randrange(10**5)}" for _ in range(400))) for doc in range(400)]
